@@ -270,3 +270,47 @@ def range_hours_of_requests(spark: SparkSession, location: str) -> DataFrame:
     configure(spark)
     req = scan_table(spark, location, "screen_requests")
     return req.select("request_id", "time_range", range_hours_col("time_range").alias("hours"))
+
+
+def merge_result_pages(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                       hours: int = 720, size: int = 1000) -> DataFrame:
+    """Merged overlapping pages of the listing, each transfer once."""
+    return S.merge_result_pages(_tables(spark, location), as_of, hours, size)
+
+
+# ---------------------------------------------------------------- many screens and SQL
+
+def run_screen_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Every stored analyst request screened at its own request time, all rows together."""
+    from txsentry.plans.batch import run_screen_requests as run
+
+    t = _tables(spark, location)
+    return run(t, scan_table(spark, location, "screen_requests"))
+
+
+def incremental_daily_screen(spark: SparkSession, location: str, results_path: str | None = None,
+                             chunk_days: int = 184) -> DataFrame:
+    """Screen every closed UTC day into a results table partitioned by day; resumable."""
+    from txsentry.plans.batch import incremental_daily_screen as run
+    from txsentry.plans.batch import location_tag
+    from txsentry.session import work_path
+
+    t = _tables(spark, location)
+    path = results_path or work_path(spark, "daily_screen", location_tag(location))
+    return run(spark, t, path, chunk_days)
+
+
+def risk_transactions_function(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                               hours: int = 720, min_a: int = 1, min_b: int = 1,
+                               max_c: int = 999999999) -> DataFrame:
+    """The canonical screen called through the SQL table function ``risk_transactions``."""
+    from txsentry.functions.sql_functions import register_risk_transactions, register_tables
+
+    configure(spark)
+    register_tables(spark, location)
+    register_risk_transactions(spark)
+    stamp = as_of.strftime("%Y-%m-%d %H:%M:%S")
+    return spark.sql(
+        f"SELECT * FROM risk_transactions(TIMESTAMP'{stamp}', {int(hours)}, {int(min_a)}, {int(min_b)}, {int(max_c)}) "
+        "ORDER BY transaction_time DESC, amount DESC, transaction_id"
+    )

@@ -24,12 +24,14 @@ def flag_after_triggers(
     targets: DataFrame,
     triggers: list[tuple[str, DataFrame, int]],
     slice_s: int = SLICE_S,
+    keep_times: bool = False,
 ) -> DataFrame:
     """Flag each target that has a trigger of the same account 0..gap seconds before it.
 
     ``targets``: ``id, account_id, t``; each trigger: ``(name, DataFrame(account_id, t), gap)``.
-    Returns ``id, account_id, t`` plus one boolean column per trigger name. Both ends
-    of the gap are inclusive, so a trigger at the same second counts.
+    Returns ``id, account_id, t`` plus one boolean column per trigger name and, with
+    ``keep_times``, ``last_<name>_t``: the latest such trigger time (null if none).
+    Both ends of the gap are inclusive, so a trigger at the same second counts.
 
     One pass: the triggers and targets of an account are unioned, partitioned by
     (account, day) and ordered by time; a running ``max`` gives the latest trigger at
@@ -61,11 +63,14 @@ def flag_after_triggers(
     cols = []
     for kind, (name, _, gap) in enumerate(triggers):
         last = F.max(F.when(F.col("kind") == kind, F.col("ts"))).over(w)
-        cols.append(F.coalesce((F.col("ts") - last) <= gap, F.lit(False)).alias(name))
+        cols.append(F.when((F.col("ts") - last) <= gap, last).alias(f"_last_{name}"))
     flagged = events.select("account_id", "ts", "kind", "id", *cols).where(F.col("kind") == target_kind)
-    return flagged.select(
-        "id", "account_id", F.timestamp_seconds("ts").alias("t"), *[name for name, _, _ in triggers]
-    )
+    out = [F.timestamp_seconds("ts").alias("t")]
+    for name, _, _ in triggers:
+        out.append(F.col(f"_last_{name}").isNotNull().alias(name))
+        if keep_times:
+            out.append(F.timestamp_seconds(f"_last_{name}").alias(f"last_{name}_t"))
+    return flagged.select("id", "account_id", *out)
 
 
 def interval_pairs(

@@ -228,3 +228,22 @@ def page_large_transfers(tables: Tables, as_of: datetime, hours: int = 24, offse
     """Rows ``offset+1 .. offset+size`` of the newest-first listing, at most 30 days back."""
     listing = _placeholder_listing(tables, page_period(as_of, hours), p)
     return listing.orderBy(*newest_first_order()).offset(offset).limit(size)
+
+
+def merge_result_pages(tables: Tables, as_of: datetime, hours: int = 720, size: int = RESULT_LIMIT,
+                       step: int | None = None, p: ScreenParams = ScreenParams()) -> DataFrame:
+    """Union of the overlapping pages at offsets 0, step, 2*step, ... with each transfer once.
+
+    All pages are cut from one numbered listing in a single pass: the row at position
+    ``n`` belongs to every page whose offset ``o`` has ``o < n <= o + size``. The
+    union, de-duplicated on the transfer id, is the whole listing.
+    """
+    from txsentry.operators.ordering import with_positions
+
+    step = step or size // 2
+    listing = with_positions(_placeholder_listing(tables, page_period(as_of, hours), p), newest_first_order(), "_pos")
+    first = F.greatest(F.lit(0), F.ceil((F.col("_pos") - F.lit(size)) / F.lit(step)))
+    last = F.floor((F.col("_pos") - F.lit(1)) / F.lit(step))
+    pages = listing.withColumn("_page", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+    merged = pages.dropDuplicates(["transaction_id"]).drop("_page", "_pos")
+    return merged.orderBy(*newest_first_order())
