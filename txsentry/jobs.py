@@ -314,3 +314,144 @@ def risk_transactions_function(spark: SparkSession, location: str, as_of: dateti
         f"SELECT * FROM risk_transactions(TIMESTAMP'{stamp}', {int(hours)}, {int(min_a)}, {int(min_b)}, {int(max_c)}) "
         "ORDER BY transaction_time DESC, amount DESC, transaction_id"
     )
+
+
+# ---------------------------------------------------------------- integrity, layout and feed
+
+def _raw(spark: SparkSession, location: str, table: str) -> DataFrame:
+    configure(spark)
+    return scan_table(spark, location, table)
+
+
+def _output(spark: SparkSession, location: str, name: str, path: str | None) -> str:
+    from txsentry.plans.batch import location_tag
+    from txsentry.session import work_path
+
+    return path or work_path(spark, name, location_tag(location))
+
+
+def conform_transfers(spark: SparkSession, location: str) -> DataFrame:
+    """Raw transfers with exact types, normalised status and whole-second times."""
+    from txsentry.operators.integrity import conform_transfers as conform
+    return conform(_raw(spark, location, "transfers"))
+
+
+def conform_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Raw accounts with exact types, normalised codes and whole-second times."""
+    from txsentry.operators.integrity import conform_accounts as conform
+    return conform(_raw(spark, location, "accounts"))
+
+
+def conform_logins(spark: SparkSession, location: str) -> DataFrame:
+    """Raw logins with exact types, normalised login type and whole-second times."""
+    from txsentry.operators.integrity import conform_logins as conform
+    return conform(_raw(spark, location, "logins"))
+
+
+def dedupe_transfers(spark: SparkSession, location: str) -> DataFrame:
+    """Transfers with repeated rows removed, one row per id."""
+    from txsentry.operators.integrity import dedupe
+    return dedupe(_raw(spark, location, "transfers"))
+
+
+def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Rows breaking the relational schema's keys, NOT NULLs, widths and references."""
+    from txsentry.operators.integrity import constraint_violations as check
+    return check(_tables(spark, location))
+
+
+def cardinality_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Exact distinct count of each indexed key set with its selectivity class."""
+    from txsentry.operators.integrity import cardinality_profile as profile
+    return profile(_tables(spark, location))
+
+
+def cardinality_profile_approx(spark: SparkSession, location: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate (HyperLogLog++) distinct counts of the indexed key sets."""
+    from txsentry.operators.integrity import cardinality_profile as profile
+    return profile(_tables(spark, location), approximate=True, rsd=rsd)
+
+
+def cascade_delete_closed(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Delete closed accounts with their logins and transfers; write the reduced tables and
+    report stored rows before and after."""
+    from txsentry.operators.integrity import cascade_delete, closed_accounts
+    from txsentry.sources.sinks import read_table, replace_table
+
+    t = _tables(spark, location)
+    out = _output(spark, location, "cascade_delete", target)
+    reduced = cascade_delete(t, closed_accounts(t.accounts))
+    for name in ("accounts", "logins", "transfers"):
+        replace_table(getattr(reduced, name), f"{out}/{name}")
+    counts = []
+    for name in ("accounts", "logins", "transfers"):
+        before = getattr(t, name).agg(F.count(F.lit(1)).alias("rows_before"))
+        after = read_table(spark, f"{out}/{name}", name).agg(F.count(F.lit(1)).alias("rows_after"))
+        counts.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def load_tables_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Bulk load: read the three raw tables with fixed schemas, conform, drop repeated rows
+    and replace each stored table; report rows read and written."""
+    from txsentry.operators.integrity import conform_table, dedupe
+    from txsentry.sources.sinks import read_table, replace_table
+
+    t = _tables(spark, location)
+    out = _output(spark, location, "loaded_tables", target)
+    reports = []
+    for name in ("accounts", "logins", "transfers"):
+        raw = getattr(t, name)
+        replace_table(dedupe(conform_table(raw, name)), f"{out}/{name}")
+        read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
+        written = read_table(spark, f"{out}/{name}", name).agg(F.count(F.lit(1)).alias("rows_written"))
+        reports.append(read.crossJoin(written).select(F.lit(name).alias("table_name"), "rows_read", "rows_written"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def partition_by_month(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Rewrite transfers into monthly folders and report rows written per month."""
+    from txsentry.sources.sinks import partition_by_month as write, read_by_month
+
+    out = _output(spark, location, "transfers_by_month", target)
+    write(_raw(spark, location, "transfers"), out)
+    return read_by_month(spark, out).groupBy("month").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
+def cluster_by_account(spark: SparkSession, location: str, target: str | None = None,
+                       buckets: int = 64) -> DataFrame:
+    """Rewrite logins bucketed by account and sorted by time; returns the table read back."""
+    from txsentry.plans.batch import location_tag
+    from txsentry.sources.sinks import cluster_by_account as write
+
+    out = _output(spark, location, "logins_by_account", target)
+    name = f"logins_by_account_{location_tag(location)}"
+    write(_raw(spark, location, "logins"), name, out, buckets=buckets)
+    return spark.table(name)
+
+
+def feed_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """Feed deliveries rejected by validation, with the first rule each breaks."""
+    from txsentry.operators.feed import feed_quarantine as quarantine
+    return quarantine(_raw(spark, location, "transfer_feed"))
+
+
+def feed_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Per delivered transfer id: known or not, deliveries and how its status changes."""
+    from txsentry.operators.feed import feed_reconciliation as reconcile
+    return reconcile(_raw(spark, location, "transfers"), _raw(spark, location, "transfer_feed"))
+
+
+def import_transfer_feed(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Upsert the feed into transfers: quarantine bad records, number new transfers, keep each
+    transfer's latest state. Writes the quarantine and the merged table; reruns give the same."""
+    from txsentry.operators.feed import feed_quarantine as quarantine
+    from txsentry.operators.feed import import_transfer_feed as merge
+    from txsentry.sources.sinks import read_table, replace_table
+
+    out = _output(spark, location, "feed_import", target)
+    transfers = _raw(spark, location, "transfers")
+    feed = _raw(spark, location, "transfer_feed")
+    quarantine(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    replace_table(merge(transfers, feed), f"{out}/transfers")
+    return read_table(spark, f"{out}/transfers", "transfers")
