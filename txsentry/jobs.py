@@ -455,3 +455,24 @@ def import_transfer_feed(spark: SparkSession, location: str, target: str | None
     quarantine(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
     replace_table(merge(transfers, feed), f"{out}/transfers")
     return read_table(spark, f"{out}/transfers", "transfers")
+
+
+# ---------------------------------------------------------------- exports
+
+def export_screen_tsv(spark: SparkSession, location: str, target: str | None = None,
+                      as_of: datetime = DEFAULT_AS_OF, time_range: str = "6m") -> DataFrame:
+    """Write the strict screen as tab-separated text with a header; returns the lines."""
+    from txsentry.sources.sinks import export_tsv
+
+    out = _output(spark, location, "strict_screen_tsv", target)
+    screen = screen_strict(spark, location, as_of, time_range)
+    return export_tsv(screen, [F.col("tx_time").desc(), F.col("tx_id").asc()], out)
+
+
+def export_screen_json(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write the prior-inflow screen as JSON lines (nulls kept); returns the written documents."""
+    from txsentry.sources.sinks import export_json, read_json_documents
+
+    out = _output(spark, location, "screen_json", target)
+    export_json(R.nest_records(_prior_inflow_default(spark, location)), out)
+    return read_json_documents(spark, out)
