@@ -476,3 +476,52 @@ def export_screen_json(spark: SparkSession, location: str, target: str | None =
     out = _output(spark, location, "screen_json", target)
     export_json(R.nest_records(_prior_inflow_default(spark, location)), out)
     return read_json_documents(spark, out)
+
+
+# ---------------------------------------------------------------- money-flow graph
+
+def _graph_tables(spark: SparkSession, location: str) -> Tables:
+    from txsentry.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return _tables(spark, location)
+
+
+def two_hop_chains(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                   time_range: str = "30d") -> DataFrame:
+    """Money passed on twice within 120 s per hop: victim -> mule -> mule -> beneficiary."""
+    from txsentry.operators.graph import large_with_time, two_hop_chains as chains
+
+    t = _tables(spark, location)
+    return chains(large_with_time(t.transfers, _period(as_of, time_range)))
+
+
+def forwarding_chain_depth(spark: SparkSession, location: str) -> DataFrame:
+    """Per large posted transfer, the length of the longest chain of quick forwards it starts."""
+    from txsentry.operators.graph import forwarding_chain_depth as depth, large_with_time
+
+    t = _graph_tables(spark, location)
+    return depth(large_with_time(t.transfers))
+
+
+def fraud_rings(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts linked by quick pass-through of large money, grouped into connected rings."""
+    from txsentry.operators.graph import fraud_rings as rings, large_with_time
+
+    t = _graph_tables(spark, location)
+    return rings(large_with_time(t.transfers))
+
+
+def confirmed_fraud_origins(disputes: DataFrame, large: DataFrame) -> DataFrame:
+    """Large posted transfers with a dispute confirmed as fraud."""
+    confirmed = disputes.where(F.col("is_fraud") == F.lit(True)).select(F.col("transaction_id").alias("id")).distinct()
+    return large.join(confirmed, "id", "left_semi").select(F.col("id").alias("origin_id"))
+
+
+def fund_trace_from_victims(spark: SparkSession, location: str) -> DataFrame:
+    """From each confirmed fraud report, every transfer reached by successive quick forwards."""
+    from txsentry.operators.graph import fund_trace, large_with_time
+
+    t = _graph_tables(spark, location)
+    large = large_with_time(t.transfers)
+    return fund_trace(large, confirmed_fraud_origins(scan_table(spark, location, "disputes"), large))
