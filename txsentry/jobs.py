@@ -525,3 +525,92 @@ def fund_trace_from_victims(spark: SparkSession, location: str) -> DataFrame:
     t = _graph_tables(spark, location)
     large = large_with_time(t.transfers)
     return fund_trace(large, confirmed_fraud_origins(scan_table(spark, location, "disputes"), large))
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+def approx_counterparty_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Per account, approximate distinct receivers it paid and senders that paid it."""
+    from txsentry.operators.approx import counterparty_counts
+    return counterparty_counts(_raw(spark, location, "transfers"))
+
+
+def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly approximate quantiles of posted transfer amounts."""
+    from txsentry.operators.approx import monthly_amount_quantiles
+    return monthly_amount_quantiles(_raw(spark, location, "transfers"))
+
+
+def heavy_receivers_approx(spark: SparkSession, location: str, k: int = 20) -> DataFrame:
+    """The receivers with the most posted inflows."""
+    from txsentry.operators.approx import heavy_receivers
+    return heavy_receivers(_raw(spark, location, "transfers"), k)
+
+
+# ---------------------------------------------------------------- analyses of a year of screens
+
+def _year(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:
+    from txsentry.plans.analytics import year_screen
+    return year_screen(_tables(spark, location), ScreenParams(as_of=as_of))
+
+
+def daily_risk_counts(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Daily counts and amounts of screened large transfers per risk level."""
+    from txsentry.plans.analytics import daily_risk_counts as daily
+    return daily(_year(spark, location, as_of))
+
+
+def top_suspicious_receivers(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                             k: int = 100) -> DataFrame:
+    """The receivers with the most HIGH or MEDIUM large transfers over a year."""
+    from txsentry.plans.analytics import top_suspicious_receivers as top
+    return top(_year(spark, location, as_of), k)
+
+
+def screen_hit_rate(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per risk level: screened, labelled and confirmed-fraud transfers and precision."""
+    from txsentry.plans.analytics import screen_hit_rate as hit_rate
+    return hit_rate(_year(spark, location, as_of), scan_table(spark, location, "disputes"))
+
+
+def threshold_grid_evaluation(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Precision and recall of each (min_a, min_b) in 0..3 against fraud labels."""
+    from txsentry.plans.analytics import threshold_grid_evaluation as grid
+    return grid(_year(spark, location, as_of), scan_table(spark, location, "disputes"))
+
+
+def sample_for_review(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                      per_level: int = 100, seed: int = 7) -> DataFrame:
+    """A repeatable random sample of up to 100 screened transfers per risk level."""
+    from txsentry.plans.analytics import sample_for_review as sample
+    return sample(_year(spark, location, as_of), per_level, seed)
+
+
+# ---------------------------------------------------------------- models
+
+def fraud_score_model(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                      model_path: str | None = None) -> DataFrame:
+    """Learn a fraud score from settled disputes and score the year's large posted transfers.
+
+    The fitted pipeline is saved under ``model_path``; the held-out ROC AUC (odd ids) is
+    saved beside it as ``<model_path>_metrics`` and logged.
+    """
+    import logging
+
+    from txsentry.plans.models import fraud_score_model as fit
+    from txsentry.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    t = _tables(spark, location)
+    path = _output(spark, location, "fraud_score_model", model_path)
+    scores, auc = fit(t, scan_table(spark, location, "disputes"), as_of, path)
+    spark.createDataFrame([(float(auc),)], "held_out_auc DOUBLE").write.mode("overwrite").parquet(f"{path}_metrics")
+    logging.getLogger("txsentry").info("fraud score model: held-out ROC AUC %.4f", auc)
+    return scores
+
+
+def account_risk_clusters(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                          time_range: str = "1y", k: int = 6) -> DataFrame:
+    """Behaviour groups of accounts from their risk indicators and activity (k-means)."""
+    from txsentry.plans.models import account_risk_clusters as clusters
+    return clusters(_tables(spark, location), _params(as_of, time_range, None, None, None), k)
