@@ -180,7 +180,8 @@ def receiver_inflow(spark: SparkSession, location: str, as_of: datetime = DEFAUL
                     time_range: str = "30d") -> DataFrame:
     """Metric C per receiver: posted inflow of any size in the period."""
     t = _tables(spark, location)
-    return M.receiver_inflow(transfer_set(t.transfers, _period(as_of, time_range), posted=True))
+    return M.receiver_inflow(transfer_set(t.transfers, _period(as_of, time_range), posted=True,
+                                           columns=("id", "receiver_account_id", "amount")))
 
 
 def previous_inflow(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,

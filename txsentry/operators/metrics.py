@@ -71,8 +71,9 @@ def receiver_inflow(posted: DataFrame) -> DataFrame:
 def inflow_previous_times(transfers: DataFrame, end=None) -> DataFrame:
     """Every posted inflow (any size, repeats kept) before ``end`` with the receiver's
     latest strictly earlier inflow time: ``id, receiver_account_id, t, previous_t``."""
-    inflows = transfer_set(transfers, Period(None, end), posted=True, dedupe=False)
-    return previous_distinct_time(inflows.select("id", "receiver_account_id", "t"), "receiver_account_id")
+    inflows = transfer_set(transfers, Period(None, end), posted=True, dedupe=False,
+                           columns=("id", "receiver_account_id", "t"))
+    return previous_distinct_time(inflows, "receiver_account_id")
 
 
 def previous_inflow(transfers: DataFrame, period: Period) -> DataFrame:
@@ -130,9 +131,8 @@ def prior_inflow(transfers: DataFrame, large: DataFrame, period: Period,
     are read from ``period.start - lookback`` on, which is all the rule can reach.
     """
     start = None if period.start is None else period.start - timedelta(seconds=lookback_s)
-    contributions = transfer_set(transfers, Period(start, period.end), posted=True).select(
-        "receiver_account_id", "t", "amount"
-    )
+    contributions = transfer_set(transfers, Period(start, period.end), posted=True,
+                                 columns=("id", "receiver_account_id", "t", "amount"))
     ends = large.select(F.struct(F.col("id"), F.lit(1).alias("side")).alias("probe_id"), "receiver_account_id", "t")
     starts = large.select(F.struct(F.col("id"), F.lit(0).alias("side")).alias("probe_id"), "receiver_account_id",
                           (F.col("t") - F.expr(f"INTERVAL {lookback_s} SECONDS")).alias("t"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txsentry.config import Period, ScreenParams
 from txsentry.functions.columns import is_large_posted
 from txsentry.operators.metrics import receiver_inflow, sender_metrics, transfer_flags
-from txsentry.operators.rules import login_set, transfer_set
+from txsentry.operators.rules import INFLOW_COLUMNS, login_set, transfer_set
 from txsentry.sources.schemas import MONEY_SUM
 from txsentry.sources.tables import Tables
 
@@ -26,7 +26,7 @@ def risk_indicators(tables: Tables, period: Period, p: ScreenParams = ScreenPara
     large = transfer_set(tables.transfers, period, large=True, threshold=p.large_amount)
     logins = login_set(tables.logins, period, dedupe=False)
     per_sender = sender_metrics(transfer_flags(large, large, logins, p.pass_through_gap_s, p.login_gap_s))
-    c = receiver_inflow(transfer_set(tables.transfers, period, posted=True))
+    c = receiver_inflow(transfer_set(tables.transfers, period, posted=True, columns=INFLOW_COLUMNS))
     return (
         tables.accounts.select(F.col("id").alias("account_id"))
         .join(per_sender, "account_id", "left")

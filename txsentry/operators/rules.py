@@ -22,7 +22,9 @@ from txsentry.config import LARGE_AMOUNT, Period
 from txsentry.functions.columns import in_period_col, is_large_posted, is_posted, whole_seconds
 
 # Working-set columns of a transfer, with ``t`` the time cut to the second.
-LEG_COLUMNS = ["id", "sender_account_id", "receiver_account_id", "amount", "t"]
+LEG_COLUMNS = ("id", "sender_account_id", "receiver_account_id", "amount", "t")
+# What an inflow sum needs.
+INFLOW_COLUMNS = ("id", "receiver_account_id", "amount")
 
 
 def in_period(df: DataFrame, time_col: str, period: Period | None) -> DataFrame:
@@ -45,22 +47,22 @@ def transfer_set(
     threshold: Decimal = LARGE_AMOUNT,
     extra: tuple[str, ...] = (),
     dedupe: bool = True,
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Transfers of a period as a working set: ``LEG_COLUMNS`` plus ``extra``.
 
     ``large`` implies posted. Rows sharing an id are identical copies, so repeats are
     dropped with a ``distinct`` after the projection: a hash aggregate with map-side
-    pre-aggregation whose shuffle carries only the needed columns.
+    pre-aggregation whose shuffle carries only the needed columns. ``columns`` narrows
+    the projection (it must keep ``id`` when de-duplicating).
     """
     df = in_period(transfers, "created_at", period)
     if large:
         df = df.where(is_large_posted("amount", "status", threshold))
     elif posted:
         df = df.where(is_posted("status"))
-    df = df.select(
-        "id", "sender_account_id", "receiver_account_id", "amount",
-        whole_seconds("created_at").alias("t"), *extra,
-    )
+    wanted = columns or (*LEG_COLUMNS, *extra)
+    df = df.select(*[whole_seconds("created_at").alias("t") if c == "t" else F.col(c) for c in wanted])
     return df.distinct() if dedupe else df
 
 

@@ -86,7 +86,8 @@ def screen_many(tables: Tables, requests: DataFrame, keys: list[str], bounds: Pe
     ).unionByName(pairs.select(
         F.struct(*probe_key, F.lit(0).alias("side")).alias("probe_id"), "receiver_account_id", F.col("w_start").alias("t")
     ))
-    contributions = transfer_set(tables.transfers, bounds, posted=True).select("receiver_account_id", "t", "amount")
+    contributions = transfer_set(tables.transfers, bounds, posted=True,
+                                 columns=("id", "receiver_account_id", "t", "amount"))
     totals = sum_before(contributions, probes, "receiver_account_id")
     signed = F.when(F.col("probe_id.side") == 1, F.col("total")).otherwise(-F.col("total"))
     c = totals.groupBy(*[F.col(f"probe_id.{k}").alias(k) for k in keys + ["receiver_account_id"]]).agg(

@@ -39,7 +39,7 @@ from txsentry.operators.metrics import (
     sender_metrics,
     transfer_flags,
 )
-from txsentry.operators.rules import login_set, transfer_set
+from txsentry.operators.rules import INFLOW_COLUMNS, login_set, transfer_set
 from txsentry.sources.schemas import MONEY_SUM
 from txsentry.sources.tables import Tables
 
@@ -111,7 +111,7 @@ def trailing_metrics(tables: Tables, p: ScreenParams) -> tuple[DataFrame, DataFr
     large_m = transfer_set(tables.transfers, m, large=True, threshold=p.large_amount)
     logins = login_set(tables.logins, Period(m.start - timedelta(seconds=p.login_gap_s), None), dedupe=False)
     per_sender = sender_metrics(transfer_flags(large_m, large_m, logins, p.pass_through_gap_s, p.login_gap_s))
-    c = receiver_inflow(transfer_set(tables.transfers, m, posted=True))
+    c = receiver_inflow(transfer_set(tables.transfers, m, posted=True, columns=INFLOW_COLUMNS))
     return per_sender, c
 
 
@@ -138,7 +138,7 @@ def screen_windowed(tables: Tables, p: ScreenParams = ScreenParams(), ordered: b
     """Canonical screen: metrics A, B and C all measured within the period."""
     listed = listed_transfers(tables, p.period, p)
     per_sender = windowed_metrics(tables, p, listed)
-    c = receiver_inflow(transfer_set(tables.transfers, p.period, posted=True))
+    c = receiver_inflow(transfer_set(tables.transfers, p.period, posted=True, columns=INFLOW_COLUMNS))
     df = _attach_inflow(attach_sender_metrics(listed, per_sender), c)
     df = filter_thresholds(df, p.min_a, p.min_b, p.max_c)
     out = _finish(df, tables.accounts, F.col("metric_c") == 0)
