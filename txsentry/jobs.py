@@ -615,3 +615,56 @@ def account_risk_clusters(spark: SparkSession, location: str, as_of: datetime =
     """Behaviour groups of accounts from their risk indicators and activity (k-means)."""
     from txsentry.plans.models import account_risk_clusters as clusters
     return clusters(_tables(spark, location), _params(as_of, time_range, None, None, None), k)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_out(spark: SparkSession, location: str, name: str, out: str | None) -> str:
+    from txsentry.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return _output(spark, location, name, out)
+
+
+def streaming_pass_through_alerts(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Stream transfers and emit every pass-through pair once; restartable from its checkpoint."""
+    from txsentry.streaming.pairs import streaming_pass_through_alerts as run
+    configure(spark)
+    return run(spark, location, _stream_out(spark, location, "stream_pass_through", out))
+
+
+def streaming_post_login_alerts(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Stream logins and transfers and emit every post-login pair once; restartable."""
+    from txsentry.streaming.pairs import streaming_post_login_alerts as run
+    configure(spark)
+    return run(spark, location, _stream_out(spark, location, "stream_post_login", out))
+
+
+def streaming_system_stats(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Running dashboard counts over streamed accounts, logins and transfers."""
+    from txsentry.streaming.pairs import streaming_system_stats as run
+    configure(spark)
+    return run(spark, location, _stream_out(spark, location, "stream_stats", out))
+
+
+def streaming_transfer_alerts(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Alert flags of every large posted transfer, kept exact as transfers and logins stream in."""
+    from txsentry.streaming.restating import streaming_transfer_alerts as run
+    configure(spark)
+    return run(spark, location, _stream_out(spark, location, "stream_transfer_alerts", out))
+
+
+def streaming_dormancy_alerts(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Dormancy reactivations of streamed transfers, restated when late rows arrive."""
+    from txsentry.streaming.restating import streaming_dormancy_alerts as run
+    configure(spark)
+    return run(spark, location, _stream_out(spark, location, "stream_dormancy", out))
+
+
+def streaming_feed_upsert(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Apply the streamed transfer feed to the stored transfers; returns the merged table."""
+    from txsentry.streaming.restating import streaming_feed_upsert as run
+    configure(spark)
+    merged, _ = run(spark, location, scan_table(spark, location, "transfers"),
+                    _stream_out(spark, location, "stream_feed", out))
+    return merged
