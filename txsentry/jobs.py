@@ -668,3 +668,50 @@ def streaming_feed_upsert(spark: SparkSession, location: str, out: str | None =
     merged, _ = run(spark, location, scan_table(spark, location, "transfers"),
                     _stream_out(spark, location, "stream_feed", out))
     return merged
+
+
+# ---------------------------------------------------------------- test data
+
+def _rows_of(spark: SparkSession, location: str, table: str) -> int:
+    return _raw(spark, location, table).count()
+
+
+def generate_test_accounts(spark: SparkSession, location: str, n: int | None = None,
+                           target: str | None = None) -> DataFrame:
+    """Replace the accounts table with n generated accounts ``User_0001`` ...
+
+    Without ``n``, as many accounts as the stored table holds are generated.
+    """
+    from txsentry.sources.generate import generate_accounts
+    from txsentry.sources.sinks import replace_table
+
+    out = _output(spark, location, "generated", target)
+    replace_table(generate_accounts(spark, n or _rows_of(spark, location, "accounts")), f"{out}/accounts")
+    return spark.read.parquet(f"{out}/accounts")
+
+
+def generate_test_logins(spark: SparkSession, location: str, n: int | None = None, as_of: datetime = DEFAULT_AS_OF,
+                         seed: int = 1, target: str | None = None) -> DataFrame:
+    """Replace the logins table with n repeatable random logins of the generated accounts."""
+    from txsentry.sources.generate import generate_logins
+    from txsentry.sources.sinks import replace_table
+
+    out = _output(spark, location, "generated", target)
+    accounts = generate_test_accounts(spark, location, target=out)
+    rows = generate_logins(spark, accounts, as_of, seed, n or _rows_of(spark, location, "logins"))
+    replace_table(rows, f"{out}/logins")
+    return spark.read.parquet(f"{out}/logins")
+
+
+def generate_test_transactions(spark: SparkSession, location: str, n: int | None = None,
+                               as_of: datetime = DEFAULT_AS_OF, seed: int = 1,
+                               target: str | None = None) -> DataFrame:
+    """Replace the transfers table with n repeatable random posted transfers, ~10% large."""
+    from txsentry.sources.generate import generate_transactions
+    from txsentry.sources.sinks import replace_table
+
+    out = _output(spark, location, "generated", target)
+    accounts = generate_test_accounts(spark, location, target=out)
+    rows = generate_transactions(spark, accounts, as_of, seed, n or _rows_of(spark, location, "transfers"))
+    replace_table(rows, f"{out}/transfers")
+    return spark.read.parquet(f"{out}/transfers")
