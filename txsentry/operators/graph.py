@@ -73,7 +73,7 @@ def forwarding_chain_depth(large: DataFrame) -> DataFrame:
         grew = F.col("cand").isNotNull() & (F.col("cand") > F.col("depth"))
         new_depth = joined.select("id", F.when(grew, F.col("cand")).otherwise(F.col("depth")).alias("depth"),
                                   grew.alias("_grew")).checkpoint()
-        changed = new_depth.where("_grew").select("id", "depth").checkpoint()
+        changed = new_depth.where("_grew").select("id", "depth")
         depth = new_depth.select("id", "depth")
         if changed.isEmpty():
             return depth.select(F.col("id").alias("transaction_id"), F.col("depth").cast("int").alias("depth"))
@@ -98,7 +98,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         dropped = F.col("msg").isNotNull() & (F.col("msg") < F.col("label"))
         new_labels = joined.select("v", F.when(dropped, F.col("msg")).otherwise(F.col("label")).alias("label"),
                                    dropped.alias("_dropped")).checkpoint()
-        changed = new_labels.where("_dropped").select("v", "label").checkpoint()
+        changed = new_labels.where("_dropped").select("v", "label")
         labels = new_labels.select("v", "label")
         if changed.isEmpty():
             return labels
