@@ -110,3 +110,27 @@ def test_amount_and_time_parsing(spark):
     df = _feed(spark).where(F.col("feed_seq") == 6).select(FD.parsed_amount().alias("a"), FD.parsed_time().alias("t"))
     row = df.first()
     assert row.a == Decimal("42.10") and row.t == datetime(2024, 5, 3, 10, 0, 0)
+
+
+def test_missing_ids_are_numbered_repeatably(spark):
+    from txsentry.operators.integrity import number_missing_ids
+
+    df = spark.createDataFrame([(5, "a"), (None, "b"), (None, "c"), (2, "d"), (None, "b")], "id BIGINT, v STRING")
+    first = sorted(tuple(r) for r in number_missing_ids(df).collect())
+    again = sorted(tuple(r) for r in number_missing_ids(df.repartition(3)).collect())
+    assert first == again
+    ids = [i for i, _ in first]
+    assert len(set(ids)) == 5 and sorted(i for i, v in first if v in ("b", "c")) == [6, 7, 8]
+
+
+def test_large_count_with_and_without_status(spark):
+    from txsentry.operators.reports import system_stats
+
+    t = _tables(spark)
+    rows = spark.createDataFrame([
+        (1, 1, 3, Decimal("60000.00"), "transfer", "failed", None, None, None),
+        (2, 1, 3, Decimal("70000.00"), "transfer", "posted", None, None, None),
+    ], TRANSFERS)
+    t2 = Tables(accounts=t.accounts, logins=t.logins, transfers=rows)
+    assert system_stats(t2).first().large_transactions == 1
+    assert system_stats(t2, posted_only=False).first().large_transactions == 2

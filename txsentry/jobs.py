@@ -266,11 +266,12 @@ def screen_envelope(spark: SparkSession, location: str, as_of: datetime = DEFAUL
 
 
 def range_hours_of_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Each stored request's period token translated to hours."""
-    from txsentry.functions.columns import range_hours_col
+    """Each stored request's period token translated to hours by the SQL function ``range_hours``."""
+    from txsentry.functions.sql_functions import register_range_hours, register_tables
     configure(spark)
-    req = scan_table(spark, location, "screen_requests")
-    return req.select("request_id", "time_range", range_hours_col("time_range").alias("hours"))
+    register_tables(spark, location, ("screen_requests",))
+    register_range_hours(spark)
+    return spark.sql("SELECT request_id, time_range, range_hours(time_range) AS hours FROM screen_requests")
 
 
 def merge_result_pages(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
@@ -715,3 +716,12 @@ def generate_test_transactions(spark: SparkSession, location: str, n: int | None
     rows = generate_transactions(spark, accounts, as_of, seed, n or _rows_of(spark, location, "transfers"))
     replace_table(rows, f"{out}/transfers")
     return spark.read.parquet(f"{out}/transfers")
+
+
+def mule_accounts(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF, time_range: str = "30d",
+                  min_forwarded: int = 2) -> DataFrame:
+    """Accounts that passed on at least two large inflows within 120 s during the period."""
+    from txsentry.operators.graph import large_with_time, mule_accounts as mules
+
+    t = _tables(spark, location)
+    return mules(large_with_time(t.transfers, _period(as_of, time_range)), min_forwarded)

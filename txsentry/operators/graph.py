@@ -145,3 +145,28 @@ def fund_trace(large: DataFrame, origins: DataFrame) -> DataFrame:
     receivers = large.select(F.col("id").alias("tid"), F.col("receiver_account_id").alias("account_id"))
     return visited.join(receivers, "tid").select(
         "origin_id", F.col("tid").alias("transaction_id"), F.col("hop").cast("int").alias("hop"), "account_id")
+
+
+def mule_accounts(large: DataFrame, min_forwarded: int = 2) -> DataFrame:
+    """Accounts that pass large inflows on: the receiver-side view of pass-through.
+
+    Per account: its large inflows, how many of them it passed on with a large outflow
+    of its own 0..120 s later (a forward, so not the same transfer), their share, the
+    amount received and the distinct amount sent on. Accounts with at least
+    ``min_forwarded`` forwarded inflows, most forwarded first.
+    """
+    f = forwards(large)
+    got = large.groupBy(F.col("receiver_account_id").alias("account_id")).agg(
+        F.count(F.lit(1)).cast("long").alias("large_inflows"),
+        F.sum("amount").cast("decimal(25,2)").alias("inflow_amount"))
+    fwd_in = f.select(F.col("x_receiver").alias("account_id"), "x_id").distinct() \
+        .groupBy("account_id").agg(F.count(F.lit(1)).cast("long").alias("forwarded_inflows"))
+    amounts = large.select(F.col("id").alias("y_id"), "amount")
+    onward = f.select(F.col("y_sender").alias("account_id"), "y_id").distinct().join(amounts, "y_id") \
+        .groupBy("account_id").agg(F.sum("amount").cast("decimal(25,2)").alias("onward_amount"))
+    out = got.join(fwd_in, "account_id").join(onward, "account_id", "left")
+    return (out.where(F.col("forwarded_inflows") >= min_forwarded)
+            .select("account_id", "large_inflows", "forwarded_inflows",
+                    (F.col("forwarded_inflows") / F.col("large_inflows")).alias("forwarded_share"),
+                    "inflow_amount", F.coalesce("onward_amount", F.lit(0).cast("decimal(25,2)")).alias("onward_amount"))
+            .orderBy(F.col("forwarded_inflows").desc(), F.col("account_id").asc()))

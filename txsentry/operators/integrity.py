@@ -46,6 +46,25 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def number_missing_ids(df: DataFrame, key: str = "id") -> DataFrame:
+    """Give rows without an id new ids above the largest one, distinct and repeatable.
+
+    Rows are ordered by a hash of their content (then the content itself), so the same
+    table numbers the same way however it is partitioned. Rows that have an id keep it.
+    """
+    from txsentry.operators.ordering import with_positions
+
+    top = df.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+    missing = df.where(F.col(key).isNull())
+    others = [c for c in df.columns if c != key]
+    content = F.xxhash64(*[F.col(c) for c in others])
+    numbered = with_positions(missing.withColumn("_h", content),
+                              [F.col("_h"), *[F.col(c).asc_nulls_first() for c in others]], "_n")
+    numbered = (numbered.crossJoin(F.broadcast(top))
+                .withColumn(key, (F.col("_top") + F.col("_n")).cast("long")).drop("_h", "_n", "_top"))
+    return df.where(F.col(key).isNotNull()).unionByName(numbered.select(*df.columns))
+
+
 def conform_transfers(df: DataFrame) -> DataFrame:
     return conform_table(df, "transfers")
 

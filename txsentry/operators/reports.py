@@ -59,13 +59,18 @@ def indicators_summary(indicators: DataFrame) -> DataFrame:
     )
 
 
-def system_stats(tables: Tables) -> DataFrame:
-    """Dashboard counts: distinct ids per table and of large posted transfers (any time)."""
+def system_stats(tables: Tables, posted_only: bool = True) -> DataFrame:
+    """Dashboard counts: distinct ids per table and of large transfers (any time).
+
+    ``posted_only`` counts only posted large transfers; without it every large amount
+    counts, whatever its status.
+    """
+    large = is_large_posted() if posted_only else (F.col("amount") >= F.lit(50000).cast("decimal(15,2)"))
     ids = (
         tables.accounts.select(F.lit(0).alias("tbl"), "id")
         .unionByName(tables.logins.select(F.lit(1).alias("tbl"), "id"))
         .unionByName(tables.transfers.select(F.lit(2).alias("tbl"), "id"))
-        .unionByName(tables.transfers.where(is_large_posted()).select(F.lit(3).alias("tbl"), "id"))
+        .unionByName(tables.transfers.where(F.coalesce(large, F.lit(False))).select(F.lit(3).alias("tbl"), "id"))
         .where(F.col("id").isNotNull())
         .distinct()
     )
