@@ -83,18 +83,23 @@ def system_stats(tables: Tables, posted_only: bool = True) -> DataFrame:
 def recent_transactions(tables: Tables, limit: int = 100) -> DataFrame:
     """The newest transfers of any size or status whose two parties exist, with names.
 
-    Existence is a semi-join, the top-k is taken before the names are joined, so only
-    ``limit`` rows meet the account table a second time.
+    Existence is a semi-join. The newest ``limit`` distinct transfers are found with a
+    ``dense_rank`` limit, which Spark applies per partition before any shuffle (stored
+    copies share a rank), so the table is never de-duplicated as a whole; only those
+    rows meet the account table again for the names.
     """
+    from pyspark.sql import Window
+
     ids = tables.accounts.select("id")
     tx = (
         tables.transfers.select("id", "created_at", "amount", "description", "status",
                                 "sender_account_id", "receiver_account_id")
         .join(ids.withColumnRenamed("id", "sender_account_id"), "sender_account_id", "left_semi")
         .join(ids.withColumnRenamed("id", "receiver_account_id"), "receiver_account_id", "left_semi")
-        .distinct()
     )
-    top = tx.orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc()).limit(limit)
+    order = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
+    top = (tx.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
+           .where(F.col("_rank") <= limit).drop("_rank").distinct())
     names = tables.accounts.select("id", "name")
     out = (
         top.join(names.select(F.col("id").alias("sender_account_id"), F.col("name").alias("sender_name")),
@@ -103,7 +108,7 @@ def recent_transactions(tables: Tables, limit: int = 100) -> DataFrame:
               "receiver_account_id")
     )
     return out.select("id", "created_at", "amount", "description", "status", "sender_name", "receiver_name") \
-        .orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
+        .orderBy(*order)
 
 
 DISPLAY_TIME = "yyyy-MM-dd HH:mm:ss"
