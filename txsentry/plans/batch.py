@@ -80,15 +80,9 @@ def screen_many(tables: Tables, requests: DataFrame, keys: list[str], bounds: Pe
         F.count(F.when(hit_b, 1)).cast("long").alias("metric_b"),
     )
 
-    # A and B thresholds first: C (two prefix-sum probes per request and receiver) is
-    # then computed only for the rows that can still be listed.
-    scored = (
-        listed.join(per_sender, [*keys, "sender_account_id"], "left")
-        .withColumn("metric_a", F.coalesce("metric_a", F.lit(0).cast("long")))
-        .withColumn("metric_b", F.coalesce("metric_b", F.lit(0).cast("long")))
-        .where((F.col("metric_a") >= F.col("min_a")) & (F.col("metric_b") >= F.col("min_b")))
-    )
-    pairs = scored.select(*keys, "receiver_account_id", "w_start", "w_end").distinct()
+    # C per (request, receiver) is computed from the listing directly, alongside A and B:
+    # its cost is the pass over the posted inflows, not the number of probes.
+    pairs = listed.select(*keys, "receiver_account_id", "w_start", "w_end").distinct()
     probe_key = [F.col(k) for k in keys] + [F.col("receiver_account_id")]
     probes = pairs.select(
         F.struct(*probe_key, F.lit(1).alias("side")).alias("probe_id"), "receiver_account_id", F.col("w_end").alias("t")
@@ -103,8 +97,12 @@ def screen_many(tables: Tables, requests: DataFrame, keys: list[str], bounds: Pe
         F.sum(signed).cast(MONEY_SUM).alias("metric_c")
     )
     df = (
-        scored.join(c, [*keys, "receiver_account_id"], "left")
+        listed.join(per_sender, [*keys, "sender_account_id"], "left")
+        .join(c, [*keys, "receiver_account_id"], "left")
+        .withColumn("metric_a", F.coalesce("metric_a", F.lit(0).cast("long")))
+        .withColumn("metric_b", F.coalesce("metric_b", F.lit(0).cast("long")))
         .withColumn("metric_c", F.coalesce("metric_c", F.lit(0).cast(MONEY_SUM)))
+        .where((F.col("metric_a") >= F.col("min_a")) & (F.col("metric_b") >= F.col("min_b")))
         .where(F.col("max_c").isNull() | (F.col("metric_c") <= F.col("max_c").cast(MONEY_SUM)))
     )
     out = enrich_parties(df, tables.accounts, "inner").withColumn(
