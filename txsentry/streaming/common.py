@@ -49,14 +49,25 @@ def run_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     q.awaitTermination()
 
 
-def write_version(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one batch's rows as version ``batch_id`` (replays overwrite the same version)."""
-    df.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
-
-
-def read_versions(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
-    """All versions of a batch-versioned table, with their ``batch`` number."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+def write_version(df: DataFrame, base: str, batch_id: int, by_day: str | None = None) -> None:
+    """Write one batch's rows as version ``batch_id`` (replays overwrite the same version).
+
+    ``by_day`` names a timestamp column; the rows are then stored under ``day=`` folders
+    of its UTC date, so readers of a time range open only those days.
+    """
+    writer = df.withColumn("day", F.to_date(by_day)) if by_day else df
+    out = writer.write.mode("overwrite")
+    if by_day:
+        out = out.partitionBy("day")
+    out.parquet(f"{base}/batch={batch_id}")
+
+
+def read_versions(spark: SparkSession, base: str, schema: T.StructType, by_day: bool = False) -> DataFrame:
+    """All versions of a batch-versioned table, with their ``batch`` number (and ``day``)."""
+    extra = [T.StructField("batch", T.LongType())]
+    if by_day:
+        extra.append(T.StructField("day", T.DateType()))
+    full = T.StructType(list(schema.fields) + extra)
     try:
         return spark.read.schema(full).parquet(base)
     except Exception as exc:

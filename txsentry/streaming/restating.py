@@ -88,10 +88,13 @@ def streaming_transfer_alerts(spark: SparkSession, folder: str, out: str, transf
             "id", F.col("sender_account_id").alias("account_id"), F.col("created_at").alias("login_at"),
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in LOGINS.fields if f.name not in
               ("id", "account_id", "login_at")]).select(*login_cols).distinct()
-        write_version(new_tx, f"{out}/transfers", batch_id)
-        write_version(new_lg, f"{out}/logins", batch_id)
-        txh = read_versions(spark, f"{out}/transfers", TRANSFERS).drop("batch").distinct()
-        lgh = read_versions(spark, f"{out}/logins", LOGINS).drop("batch").distinct()
+        write_version(new_tx, f"{out}/transfers", batch_id, by_day="created_at")
+        write_version(new_lg, f"{out}/logins", batch_id, by_day="login_at")
+        span = _reach(new_tx, new_lg)
+        if span is None:
+            return
+        txh = _history(read_versions(spark, f"{out}/transfers", TRANSFERS, by_day=True), span).distinct()
+        lgh = _history(read_versions(spark, f"{out}/logins", LOGINS, by_day=True), span).distinct()
         ranges = _affected_ranges(new_tx, new_lg)
         large = transfer_set(txh, None, large=True)
         hit_sender = large.join(ranges.where("role = 'sender'").select(
@@ -112,6 +115,24 @@ def transfer_alerts(transfers: DataFrame, logins: DataFrame) -> DataFrame:
     return _alerts_for(transfer_set(transfers, None, large=True), transfers, logins)
 
 
+def _reach(new_tx: DataFrame, new_lg: DataFrame):
+    """UTC days of history a batch's alerts can depend on: from 30 days (and the login
+    gap) before its earliest row to 30 days after its latest. None for an empty batch."""
+    times = new_tx.select(F.col("created_at").alias("t")).unionByName(new_lg.select(F.col("login_at").alias("t")))
+    row = times.agg(F.to_date(F.min("t")).alias("lo"), F.to_date(F.max("t")).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    from datetime import timedelta
+
+    reach = timedelta(days=PRIOR_INFLOW_S // 86400 + 1)
+    return row["lo"] - reach, row["hi"] + reach
+
+
+def _history(df: DataFrame, span) -> DataFrame:
+    """History rows of the given day span (rows without a time are never needed)."""
+    return df.where((F.col("day") >= F.lit(span[0])) & (F.col("day") <= F.lit(span[1]))).drop("batch", "day")
+
+
 def _affected_ranges(new_tx: DataFrame, new_lg: DataFrame) -> DataFrame:
     """Per account and role, the time span of large transfers whose alert new rows can change."""
     t = whole_seconds("created_at")
@@ -143,14 +164,29 @@ def streaming_dormancy_alerts(spark: SparkSession, folder: str, out: str, transf
     hist_schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("receiver_account_id", T.LongType()),
                                 T.StructField("t", T.TimestampType())])
 
+    day_schema = T.StructType([T.StructField("receiver_account_id", T.LongType()),
+                               T.StructField("max_t", T.TimestampType())])
+
     def process(batch: DataFrame, batch_id: int) -> None:
         new = transfer_set(batch, None, posted=True, columns=("id", "receiver_account_id", "t"))
-        write_version(new, f"{out}/inflows", batch_id)
-        history = read_versions(spark, f"{out}/inflows", hist_schema).drop("batch")
+        write_version(new, f"{out}/inflows", batch_id, by_day="t")
+        write_version(new.groupBy("receiver_account_id", F.to_date("t").alias("_d"))
+                      .agg(F.max("t").alias("max_t")).drop("_d"), f"{out}/day_max", batch_id, by_day="max_t")
         touched = new.groupBy("receiver_account_id").agg(F.min("t").alias("_from"))
-        hist = history.join(touched, "receiver_account_id")
-        seed = hist.where(F.col("t") < F.col("_from")).groupBy("receiver_account_id").agg(F.max("t").alias("_seed"))
-        recent = hist.where(F.col("t") >= F.col("_from")).select("id", "receiver_account_id", "t").distinct()
+        first = touched.agg(F.to_date(F.min("_from")).alias("d")).first()["d"]
+        if first is None:
+            return
+        # Rows from the earliest touched day on are read in full; what lies before only
+        # matters through each receiver's latest earlier time, kept per (receiver, day).
+        recent_hist = (read_versions(spark, f"{out}/inflows", hist_schema, by_day=True)
+                       .where(F.col("day") >= F.lit(first)).drop("batch", "day")
+                       .join(touched, "receiver_account_id"))
+        older = (read_versions(spark, f"{out}/day_max", day_schema, by_day=True)
+                 .where(F.col("day") < F.lit(first)).join(touched, "receiver_account_id")
+                 .select("receiver_account_id", F.col("max_t").alias("t")))
+        seed = (recent_hist.where(F.col("t") < F.col("_from")).select("receiver_account_id", "t")
+                .unionByName(older).groupBy("receiver_account_id").agg(F.max("t").alias("_seed")))
+        recent = recent_hist.where(F.col("t") >= F.col("_from")).select("id", "receiver_account_id", "t").distinct()
         prev = (previous_distinct_time(recent, "receiver_account_id").join(seed, "receiver_account_id", "left")
                 .withColumn("previous_t", F.coalesce("previous_t", "_seed")))
         versions = prev.select(
