@@ -78,12 +78,31 @@ def inflow_previous_times(transfers: DataFrame, end=None) -> DataFrame:
 
 def previous_inflow(transfers: DataFrame, period: Period) -> DataFrame:
     """Per receiver with a posted inflow in the period: its latest inflow time there and
-    the latest one strictly before that over all history (null if none)."""
-    prev = inflow_previous_times(transfers, period.end).where(F.col("t") >= ts_lit(period.start))
-    return prev.groupBy("receiver_account_id").agg(
-        F.max("t").alias("latest_inflow_time"),
-        F.max_by("previous_t", "t").alias("previous_inflow_time"),
-    )
+    the latest one strictly before that over all history (null if none).
+
+    Only aggregates, no sort of the history: per (receiver, day) maxima over all history
+    (map-side pre-aggregated, one row per active day); for each active receiver the
+    largest of those on days before its latest inflow's day, and, from the period's own
+    rows, the latest earlier time on that same day.
+    """
+
+    def day(c):
+        return F.floor(F.unix_seconds(c) / F.lit(86400)).cast("long")
+
+    history = transfer_set(transfers, Period(None, period.end), posted=True, dedupe=False,
+                           columns=("receiver_account_id", "t"))
+    in_period = history.where(F.col("t") >= ts_lit(period.start))
+    latest = in_period.groupBy("receiver_account_id").agg(F.max("t").alias("latest_inflow_time")) \
+        .withColumn("_lday", day(F.col("latest_inflow_time")))
+    day_max = history.groupBy("receiver_account_id", day(F.col("t")).alias("_day")).agg(F.max("t").alias("_dmax"))
+    earlier_days = (day_max.join(latest, "receiver_account_id").where(F.col("_day") < F.col("_lday"))
+                    .groupBy("receiver_account_id").agg(F.max("_dmax").alias("_p1")))
+    same_day = (in_period.withColumn("_day", day(F.col("t"))).join(latest, "receiver_account_id")
+                .where((F.col("_day") == F.col("_lday")) & (F.col("t") < F.col("latest_inflow_time")))
+                .groupBy("receiver_account_id").agg(F.max("t").alias("_p2")))
+    return (latest.join(earlier_days, "receiver_account_id", "left").join(same_day, "receiver_account_id", "left")
+            .select("receiver_account_id", "latest_inflow_time",
+                    F.greatest("_p1", "_p2").alias("previous_inflow_time")))
 
 
 def gap_days(later, earlier):
