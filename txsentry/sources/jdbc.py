@@ -41,3 +41,16 @@ def read_database(spark: SparkSession, url: str, partitions: int = 64,
         logins=read_jdbc(spark, url, "logins", partitions, properties),
         transfers=read_jdbc(spark, url, "transfers", partitions, properties),
     )
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               partitions: int | None = None, mode: str = "overwrite") -> None:
+    """Replace (or append to) a database table from ``df``, written by parallel tasks in batches.
+
+    ``partitions`` bounds the number of concurrent connections to the database.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", "10000")
+    out = df if partitions is None else df.coalesce(partitions)
+    name = "transactions" if table == "transfers" else table
+    out.write.jdbc(url, name, mode=mode, properties=props)
