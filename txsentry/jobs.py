@@ -514,15 +514,9 @@ def fraud_rings(spark: SparkSession, location: str) -> DataFrame:
     return rings(large_with_time(t.transfers))
 
 
-def confirmed_fraud_origins(disputes: DataFrame, large: DataFrame) -> DataFrame:
-    """Large posted transfers with a dispute confirmed as fraud."""
-    confirmed = disputes.where(F.col("is_fraud") == F.lit(True)).select(F.col("transaction_id").alias("id")).distinct()
-    return large.join(confirmed, "id", "left_semi").select(F.col("id").alias("origin_id"))
-
-
 def fund_trace_from_victims(spark: SparkSession, location: str) -> DataFrame:
     """From each confirmed fraud report, every transfer reached by successive quick forwards."""
-    from txsentry.operators.graph import fund_trace, large_with_time
+    from txsentry.operators.graph import confirmed_fraud_origins, fund_trace, large_with_time
 
     t = _graph_tables(spark, location)
     large = large_with_time(t.transfers)

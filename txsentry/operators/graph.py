@@ -120,6 +120,12 @@ def fraud_rings(large: DataFrame) -> DataFrame:
             .select(F.col("v").alias("account_id"), F.col("label").alias("ring_id"), "ring_size", "ring_transfers"))
 
 
+def confirmed_fraud_origins(disputes: DataFrame, large: DataFrame) -> DataFrame:
+    """Large posted transfers with a dispute confirmed as fraud, as ``origin_id``."""
+    confirmed = disputes.where(F.col("is_fraud") == F.lit(True)).select(F.col("transaction_id").alias("id")).distinct()
+    return large.join(confirmed, "id", "left_semi").select(F.col("id").alias("origin_id"))
+
+
 def fund_trace(large: DataFrame, origins: DataFrame) -> DataFrame:
     """Breadth-first trace along forwards from each origin transfer.
 
