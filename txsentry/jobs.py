@@ -389,7 +389,7 @@ def cascade_delete_closed(spark: SparkSession, location: str, target: str | None
     for name in ("accounts", "logins", "transfers"):
         before = getattr(t, name).agg(F.count(F.lit(1)).alias("rows_before"))
         after = read_table(spark, f"{out}/{name}", name).agg(F.count(F.lit(1)).alias("rows_after"))
-        counts.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
+        counts.append(before.select(F.lit(name).alias("table_name"), "rows_before", after.scalar().alias("rows_after")))
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
@@ -407,7 +407,7 @@ def load_tables_job(spark: SparkSession, location: str, target: str | None = Non
         replace_table(dedupe(conform_table(raw, name)), f"{out}/{name}")
         read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
         written = read_table(spark, f"{out}/{name}", name).agg(F.count(F.lit(1)).alias("rows_written"))
-        reports.append(read.crossJoin(written).select(F.lit(name).alias("table_name"), "rows_read", "rows_written"))
+        reports.append(read.select(F.lit(name).alias("table_name"), "rows_read", written.scalar().alias("rows_written")))
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 

@@ -60,8 +60,7 @@ def number_missing_ids(df: DataFrame, key: str = "id") -> DataFrame:
     content = F.xxhash64(*[F.col(c) for c in others])
     numbered = with_positions(missing.withColumn("_h", content),
                               [F.col("_h"), *[F.col(c).asc_nulls_first() for c in others]], "_n")
-    numbered = (numbered.crossJoin(F.broadcast(top))
-                .withColumn(key, (F.col("_top") + F.col("_n")).cast("long")).drop("_h", "_n", "_top"))
+    numbered = numbered.withColumn(key, (top.scalar() + F.col("_n")).cast("long")).drop("_h", "_n")
     return df.where(F.col(key).isNotNull()).unionByName(numbered.select(*df.columns))
 
 

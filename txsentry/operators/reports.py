@@ -195,9 +195,9 @@ def result_envelope(screen: DataFrame, range_token: str, min_a: int | None, min_
         F.lit(min_b).cast("int").alias("min_metric_b"),
         F.lit(max_c).cast("int").alias("max_metric_c"),
     )
-    return nested.crossJoin(F.broadcast(total)).select(
+    return nested.select(
         F.lit("success").alias("status"), F.lit(range_token).alias("time_range"), criteria.alias("criteria"),
-        "total_count", "position", *NESTED_COLUMNS,
+        total.scalar().alias("total_count"), "position", *NESTED_COLUMNS,
     )
 
 

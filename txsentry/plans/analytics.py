@@ -74,26 +74,29 @@ def threshold_grid_evaluation(screen: DataFrame, disputes: DataFrame, top: int =
     """Precision and recall of (A >= min_a, B >= min_b) for min_a, min_b in 0..top.
 
     Rows are first counted per (min(A, top), min(B, top)) cell, a table of at most
-    (top+1)^2 rows; each grid point then sums the cells it admits.
+    (top+1)^2 rows; each cell then counts towards every grid point it admits
+    (min_a <= its A, min_b <= its B), and the grid points sum their cells.
     """
     cells = _labelled(screen, disputes).groupBy(
         F.least(F.col("metric_a"), F.lit(top)).alias("ca"), F.least(F.col("metric_b"), F.lit(top)).alias("cb"),
     ).agg(
         F.count(F.lit(1)).alias("n"), F.count("label").alias("nl"), F.count(F.when(F.col("label"), 1)).alias("tp"),
     )
+    spread = (cells.withColumn("min_a", F.explode(F.sequence(F.lit(0), F.col("ca").cast("int"))))
+              .withColumn("min_b", F.explode(F.sequence(F.lit(0), F.col("cb").cast("int")))))
     spark = screen.sparkSession
-    grid = spark.createDataFrame([(a, b) for a in range(top + 1) for b in range(top + 1)], "min_a INT, min_b INT")
-    positives = cells.agg(F.sum("tp").alias("all_tp"))
-    admitted = grid.join(F.broadcast(cells), (F.col("ca") >= F.col("min_a")) & (F.col("cb") >= F.col("min_b")), "left")
-    agg = admitted.groupBy("min_a", "min_b").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("flagged"),
-        F.coalesce(F.sum("nl"), F.lit(0)).cast("long").alias("labelled_flagged"),
-        F.coalesce(F.sum("tp"), F.lit(0)).cast("long").alias("true_positives"),
+    grid = spark.createDataFrame([(a, b, 0, 0, 0) for a in range(top + 1) for b in range(top + 1)],
+                                 "min_a INT, min_b INT, n BIGINT, nl BIGINT, tp BIGINT")
+    all_tp = cells.agg(F.sum("tp").alias("p")).scalar()
+    agg = grid.unionByName(spread.select("min_a", "min_b", "n", "nl", "tp")).groupBy("min_a", "min_b").agg(
+        F.sum("n").cast("long").alias("flagged"),
+        F.sum("nl").cast("long").alias("labelled_flagged"),
+        F.sum("tp").cast("long").alias("true_positives"),
     )
-    return agg.crossJoin(F.broadcast(positives)).select(
+    return agg.select(
         "min_a", "min_b", "flagged", "labelled_flagged", "true_positives",
         F.when(F.col("labelled_flagged") > 0, F.col("true_positives") / F.col("labelled_flagged")).alias("precision"),
-        F.when(F.coalesce(F.col("all_tp"), F.lit(0)) > 0, F.col("true_positives") / F.col("all_tp")).alias("recall"),
+        F.when(F.coalesce(all_tp, F.lit(0)) > 0, F.col("true_positives") / all_tp).alias("recall"),
     )
 
 

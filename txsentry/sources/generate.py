@@ -44,8 +44,8 @@ def generate_logins(spark: SparkSession, accounts: DataFrame, as_of: datetime, s
                     n: int = 10000) -> DataFrame:
     """n logins: a uniform account of ``accounts`` (ids 1..N) and a whole-minute time in
     the 30 days, 23 hours and 59 minutes before ``as_of``."""
-    count = accounts.agg(F.count(F.lit(1)).alias("_n"))
-    rows = spark.range(1, n + 1).crossJoin(F.broadcast(count))
+    count = accounts.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    rows = spark.range(1, n + 1).withColumn("_n", count)
     return rows.select(
         "id",
         (_draw(seed, 1, F.col("_n")) + 1).alias("account_id"),
@@ -56,8 +56,8 @@ def generate_logins(spark: SparkSession, accounts: DataFrame, as_of: datetime, s
 def generate_transactions(spark: SparkSession, accounts: DataFrame, as_of: datetime, seed: int = 1,
                           n: int = 20000) -> DataFrame:
     """n posted transfers between two different uniform accounts; about 10% are large."""
-    count = accounts.agg(F.count(F.lit(1)).alias("_n"))
-    rows = spark.range(1, n + 1).crossJoin(F.broadcast(count))
+    count = accounts.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    rows = spark.range(1, n + 1).withColumn("_n", count)
     sender = _draw(seed, 2, F.col("_n")) + 1
     offset = _draw(seed, 3, F.col("_n") - 1) + 1
     receiver = F.pmod(sender - 1 + offset, F.col("_n")) + 1

@@ -225,7 +225,7 @@ def streaming_feed_upsert(spark: SparkSession, folder: str, base: DataFrame, out
     top = base.select(F.col("id").alias("top")).unionByName(tops.select("top")).agg(
         F.coalesce(F.max("top"), F.lit(0)).alias("_top"))
     fresh = with_positions(valid.where(F.col("id").isNull()), [F.col("feed_seq").asc()], "_n")
-    fresh = fresh.crossJoin(F.broadcast(top)).withColumn("id", F.col("_top") + F.col("_n")).drop("_top", "_n")
+    fresh = fresh.withColumn("id", top.scalar() + F.col("_n")).drop("_n")
     winners = FD._latest(valid.where(F.col("id").isNotNull()).unionByName(fresh), "id").select(
         *[f.name for f in TRANSFERS.fields])
     merged = base.distinct().join(winners.select("id"), "id", "left_anti").unionByName(winners)
