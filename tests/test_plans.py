@@ -51,3 +51,17 @@ def test_month_filter_prunes_partitions(spark, sf001, tmp_path):
 def test_review_sample_limits_before_shuffle(spark, sf001):
     plan = _plan(J.sample_for_review(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def _all_jobs():
+    import inspect
+
+    return sorted(n for n, f in vars(J).items()
+                  if inspect.isfunction(f) and f.__module__ == J.__name__ and not n.startswith("_"))
+
+
+@pytest.mark.parametrize("name", _all_jobs())
+def test_every_job_plan_stays_in_the_jvm(spark, sf0001, name):
+    plan = spark._jvm.PythonSQLUtils.explainString(getattr(J, name)(spark, sf0001)._jdf.queryExecution(), "formatted")
+    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan
