@@ -36,7 +36,7 @@ PAGE_MAX_BACK_S = 30 * 86400
 # any ceiling at or above this as "keep every row".
 C_OFF_SWITCH = 999999000
 
-# Result cap of the deployed listing and the trailing screen.
+# Result cap of the listing and the trailing screen.
 RESULT_LIMIT = 1000
 
 # Time slice that the per-account time-ordered operators partition by, so that one

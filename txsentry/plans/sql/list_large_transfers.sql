@@ -1,4 +1,4 @@
--- Deployed listing for 24h before 2025-01-01: newest 1000 large posted transfers with both
+-- Listing for 24h before 2025-01-01: newest 1000 large posted transfers with both
 -- parties and the constant placeholder metrics.
 WITH tx AS (
   SELECT DISTINCT id, sender_account_id, receiver_account_id, amount, description,
