@@ -16,6 +16,7 @@ UTC = timezone.utc
 
 
 def _tables(spark):
+    # Made-up accounts, logins and transfers with planted violations, for the test only.
     acc = spark.createDataFrame([
         (1, "Holder One", "personal", "1" * 21, None, None, "active"),   # phone too long
         (2, None, "business", None, None, None, "Closed "),              # name missing; closed
@@ -62,6 +63,7 @@ def test_conform_keeps_explicit_nulls_and_fills_absent_columns(spark):
 
 
 def _feed(spark):
+    # Made-up feed deliveries, some deliberately malformed, for the test only.
     t0 = datetime(2024, 6, 1, tzinfo=UTC)
     rows = [
         (1, 100, 1, 3, "10.00", "transfer", "reversed", "2024-05-01 00:00:00", None, None, t0),
