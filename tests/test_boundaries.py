@@ -18,7 +18,7 @@ from txsentry.sources.tables import Tables
 AS_OF = datetime(2024, 1, 31)
 D = Decimal
 
-# (id, sender, receiver, amount, status, created_at)
+# Made-up transfers for the test: (id, sender, receiver, amount, status, created_at)
 TRANSFERS_ROWS = [
     (1, 1, 2, D("50000.00"), "posted", "2024-01-30 10:00:00"),   # threshold inclusive; first-ever inflow
     (2, 2, 3, D("60000.00"), "posted", "2024-01-30 10:02:00"),   # exactly 120 s after inflow, 300 s after login
