@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.config import PASS_THROUGH_GAP_S, Period
-from txsentry.operators.periods import pass_through_pairs
 from txsentry.operators.rules import transfer_set
+from txsentry.operators.temporal import interval_pairs
 
 # Upper bound on rounds of the iterative jobs; reaching it means the data hold a cycle
 # of equal-time forwards, for which "longest chain" is not defined by rounds alone.
@@ -29,14 +29,20 @@ def large_with_time(transfers: DataFrame, period: Period | None = None) -> DataF
 
 
 def forwards(large: DataFrame, gap_s: int = PASS_THROUGH_GAP_S) -> DataFrame:
-    """Forward pairs ``x_id -> y_id`` with both transfers' parties and times."""
-    pairs = pass_through_pairs(large, gap_s).where(F.col("inbound_id") != F.col("outbound_id"))
-    x = large.select(F.col("id").alias("x_id"), F.col("sender_account_id").alias("x_sender"),
-                     F.col("receiver_account_id").alias("x_receiver"), F.col("t").alias("x_t"))
-    y = large.select(F.col("id").alias("y_id"), F.col("sender_account_id").alias("y_sender"),
-                     F.col("receiver_account_id").alias("y_receiver"), F.col("t").alias("y_t"))
-    return (pairs.select(F.col("inbound_id").alias("x_id"), F.col("outbound_id").alias("y_id"))
-            .join(x, "x_id").join(y, "y_id"))
+    """Forward pairs ``x_id -> y_id`` with both transfers' parties and times.
+
+    The parties ride along through the bucketed interval join, so no second join with
+    the transfers is needed. ``x_receiver`` and ``y_sender`` are the same account.
+    """
+    x = large.select(F.col("id").alias("trigger_id"), F.col("receiver_account_id").alias("account_id"),
+                     F.col("t").alias("trigger_t"), F.col("sender_account_id").alias("x_sender"))
+    y = large.select(F.col("id").alias("target_id"), F.col("sender_account_id").alias("account_id"),
+                     F.col("t").alias("target_t"), F.col("receiver_account_id").alias("y_receiver"))
+    pairs = interval_pairs(x, y, gap_s, keep=("x_sender", "y_receiver")).where(F.col("trigger_id") != F.col("target_id"))
+    return pairs.select(
+        F.col("target_id").alias("y_id"), F.col("trigger_id").alias("x_id"), "x_sender",
+        F.col("account_id").alias("x_receiver"), F.col("trigger_t").alias("x_t"),
+        F.col("account_id").alias("y_sender"), "y_receiver", F.col("target_t").alias("y_t"))
 
 
 def two_hop_chains(large_in_period: DataFrame) -> DataFrame:

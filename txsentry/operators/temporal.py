@@ -77,28 +77,33 @@ def interval_pairs(
     triggers: DataFrame,
     targets: DataFrame,
     gap_s: int,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every (trigger, target) of one account with ``trigger.t <= target.t <= trigger.t + gap``.
 
     ``triggers``: ``trigger_id, account_id, trigger_t``; ``targets``: ``target_id,
-    account_id, target_t``. The join key is (account, gap-wide time bucket): a target
-    in bucket b can only pair with triggers of buckets b-1 and b, so each trigger is
-    copied into its own bucket and the next one, and each pair is found once.
+    account_id, target_t``; further columns named in ``keep`` are carried from either
+    side. The join key is (account, gap-wide time bucket): a target in bucket b can only
+    pair with triggers of buckets b-1 and b, so each trigger is copied into its own
+    bucket and the next one, and each pair is found once.
     """
     if gap_s < 1:
         raise ValueError("gap must be at least one second")
     ts = epoch_seconds("trigger_t")
     b = _slice(ts, gap_s)
-    trig = triggers.select("trigger_id", "account_id", "trigger_t", ts.alias("trigger_s"),
+    trig_keep = [c for c in keep if c in triggers.columns]
+    targ_keep = [c for c in keep if c in targets.columns and c not in trig_keep]
+    trig = triggers.select("trigger_id", "account_id", "trigger_t", *trig_keep, ts.alias("trigger_s"),
                            F.explode(F.array(b, b + 1)).alias("bucket"))
     ts2 = epoch_seconds("target_t")
-    targ = targets.select("target_id", "account_id", "target_t", ts2.alias("target_s"),
+    targ = targets.select("target_id", "account_id", "target_t", *targ_keep, ts2.alias("target_s"),
                           _slice(ts2, gap_s).alias("bucket"))
     gap = F.col("target_s") - F.col("trigger_s")
     return (
         trig.join(targ, ["account_id", "bucket"], "inner")
         .where((gap >= 0) & (gap <= gap_s))
-        .select("trigger_id", "target_id", "account_id", "trigger_t", "target_t", gap.cast("long").alias("gap_seconds"))
+        .select("trigger_id", "target_id", "account_id", "trigger_t", "target_t", gap.cast("long").alias("gap_seconds"),
+                *trig_keep, *targ_keep)
     )
 
 
