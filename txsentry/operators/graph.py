@@ -89,26 +89,42 @@ def forwarding_chain_depth(large: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex id of its component.
 
-    ``edges``: ``src, dst``. Min-label propagation; each round only vertices whose label
-    dropped send messages.
+    ``edges``: ``src, dst``. Each round rewires the edges in two steps until only stars
+    around the smallest ids remain: first every edge's lower end is replaced by that
+    end's own smallest neighbour (halving paths), then all lower neighbours of a vertex
+    are hung on the smallest of them. The number of rounds grows with the logarithm of
+    the longest path, not with its length, and the edges never outgrow the input.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    vertices = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))).distinct()
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    changed = labels
-    for _ in range(MAX_ROUNDS):
-        msgs = (both.join(changed.select(F.col("v").alias("src"), "label"), "src")
-                .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("msg")))
-        joined = labels.join(msgs, "v", "left")
-        dropped = F.col("msg").isNotNull() & (F.col("msg") < F.col("label"))
-        new_labels = joined.select("v", F.when(dropped, F.col("msg")).otherwise(F.col("label")).alias("label"),
-                                   dropped.alias("_dropped")).checkpoint()
-        changed = new_labels.where("_dropped").select("v", "label")
-        labels = new_labels.select("v", "label")
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError("component labels did not settle")
+    links = _downward(edges.select("src", "dst")).checkpoint()
+    seen = _signature(links)
+    while True:
+        nearest = links.groupBy("hi").agg(F.min("lo").alias("least"))
+        jumped = (links.join(nearest.select(F.col("hi").alias("lo"), "least"), "lo", "left")
+                  .select("hi", F.coalesce("least", "lo").alias("lo")).distinct())
+        nearest = jumped.groupBy("hi").agg(F.min("lo").alias("least"))
+        hung = (jumped.join(nearest, "hi").where(F.col("lo") != F.col("least"))
+                .select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
+        links = hung.unionByName(nearest.select("hi", F.col("least").alias("lo"))).distinct().checkpoint()
+        now = _signature(links)
+        if now == seen:
+            break
+        seen = now
+    roots = links.select(F.col("lo").alias("v")).unionByName(
+        edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("v"))).distinct()
+    members = links.select(F.col("hi").alias("v"), F.col("lo").alias("label"))
+    lone = roots.join(members.select("v"), "v", "left_anti").select("v", F.col("v").alias("label"))
+    return members.unionByName(lone)
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its higher vertex ``hi`` to its lower one ``lo``."""
+    return (edges.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+
+
+def _signature(links: DataFrame) -> tuple:
+    """Count and order-free hash of a set of edges: equal when a round changed nothing."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
 
 
 def fraud_rings(large: DataFrame) -> DataFrame:
