@@ -37,8 +37,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
     The targets share ``share`` times all sizes by weight. None exceeds ``most_epochs``
     times its source's size; what is cut off is shared out again among the others. With
-    the sources in order of the point at which they fill up, the first that stays under its
-    limit gives the level of all after it.
+    the sources in order of the point at which they fill up, each gives the level that
+    would hold if all before it were full; the highest is the level of the mix.
     """
     names = Window.orderBy(F.col("source").asc_nulls_last())
     cycle = F.array(*map(F.lit, weights))
@@ -48,10 +48,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     full = F.coalesce(F.sum("limit").over(fills.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     left = F.sum("weight").over(fills.rowsBetween(0, Window.unboundedFollowing))
     total = F.sum("source_size").over(Window.partitionBy()) * F.lit(share)
-    level = limited.withColumn("level", (total - full) / left)
-    under = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct(F.col("limit") / F.col("weight"), "level"))) \
-        .over(Window.partitionBy())["level"]
-    return level.select("source", "source_size", F.least("limit", F.coalesce(under * F.col("weight"), "limit")).alias("target"))
+    # rises while sources fill up before it, and falls once they count as full though they aren't
+    level = F.max("level").over(Window.partitionBy())
+    return limited.withColumn("level", (total - full) / left).select(
+        "source", "source_size", F.least("limit", level * F.col("weight")).alias("target"))
 
 
 def sample_mix(docs: DataFrame, weight: Column | None = None, seed: int = 42, **targets) -> DataFrame:
@@ -92,6 +92,6 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
 
     Rows that share a ``doc_id`` are taken as often as the one taken most.
     """
-    plan = sample_mix(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    plan = sample_mix(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = plan.select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])).select(*(docs[c] for c in docs.columns))

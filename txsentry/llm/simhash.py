@@ -88,7 +88,7 @@ def _join_near(shard: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np
         here = here[shard[here] == shard[here + k]]
         if not len(here):
             break
-        near = here[np.bitwise_count(prints[here] ^ prints[here + k]) <= max_bits]
+        near = here[np.bitwise_count((prints[here] ^ prints[here + k]).view("u8")) <= max_bits]
         a, b = top[near], top[near + k]
         while (apart := a != b).any():
             a, b = a[apart], b[apart]
@@ -133,7 +133,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    group = connected_components(near_links(first, max_bits)).select(F.col("v").alias("fingerprint"), "label")
+    links = stored(near_links(first, max_bits), "near-links")
+    group = connected_components(links).select(F.col("v").alias("fingerprint"), "label")
     named = first.join(group, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
     component = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
@@ -149,5 +150,5 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    out = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    out = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
     return out.where("doc_id is null").unionByName(out.where("doc_id is not null").dropDuplicates(["doc_id"]))
