@@ -72,8 +72,13 @@ def screen_prior_inflow(spark: SparkSession, location: str, as_of: datetime = DE
 
 
 def list_large_transfers(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
-                         time_range: str = "24h", limit: int = 1000) -> DataFrame:
-    """Newest large posted transfers of the period with both parties, constant metrics."""
+                         time_range: str = "24h", limit: int = 1000, min_a: int | None = None,
+                         min_b: int | None = None, max_c: int | None = None) -> DataFrame:
+    """Newest large posted transfers of the period with both parties, constant metrics.
+
+    The thresholds are there so that callers can pass the same parameters as to a screen;
+    the listing shows every large transfer whatever they are.
+    """
     return S.list_large_transfers(_tables(spark, location), _params(as_of, time_range, 1, 1, 0), limit)
 
 
@@ -228,9 +233,9 @@ def indicators_summary(spark: SparkSession, location: str, as_of: datetime = DEF
     return R.indicators_summary(risk_indicators(spark, location, as_of, time_range))
 
 
-def system_stats(spark: SparkSession, location: str) -> DataFrame:
-    """Dashboard counts of accounts, logins, transfers and large posted transfers."""
-    return R.system_stats(_tables(spark, location))
+def system_stats(spark: SparkSession, location: str, posted_only: bool = True) -> DataFrame:
+    """Dashboard counts of accounts, logins, transfers and large transfers (posted, or of any status)."""
+    return R.system_stats(_tables(spark, location), posted_only)
 
 
 def recent_transactions(spark: SparkSession, location: str, limit: int = 100) -> DataFrame:

@@ -160,7 +160,7 @@ def fund_trace(large: DataFrame, origins: DataFrame) -> DataFrame:
     visited = start.checkpoint()
     frontier = visited
     hop = 0
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round reaches new transfers or is the last
         hop += 1
         step = (frontier.join(edges, frontier["tid"] == edges["x_id"])
                 .select("origin_id", F.col("y_id").alias("tid")).distinct()

@@ -82,8 +82,8 @@ def previous_inflow(transfers: DataFrame, period: Period) -> DataFrame:
 
     Only aggregates, no sort of the history: per (receiver, day) maxima over all history
     (map-side pre-aggregated, one row per active day); for each active receiver the
-    largest of those on days before its latest inflow's day, and, from the period's own
-    rows, the latest earlier time on that same day.
+    largest of those on days before its latest inflow's day, and the latest earlier time
+    on that same day, which may lie before the period.
     """
 
     def day(c):
@@ -97,7 +97,8 @@ def previous_inflow(transfers: DataFrame, period: Period) -> DataFrame:
     day_max = history.groupBy("receiver_account_id", day(F.col("t")).alias("_day")).agg(F.max("t").alias("_dmax"))
     earlier_days = (day_max.join(latest, "receiver_account_id").where(F.col("_day") < F.col("_lday"))
                     .groupBy("receiver_account_id").agg(F.max("_dmax").alias("_p1")))
-    same_day = (in_period.withColumn("_day", day(F.col("t"))).join(latest, "receiver_account_id")
+    midnight = period.start.replace(hour=0, minute=0, second=0, microsecond=0)
+    same_day = (history.where(F.col("t") >= ts_lit(midnight)).withColumn("_day", day(F.col("t"))).join(latest, "receiver_account_id")
                 .where((F.col("_day") == F.col("_lday")) & (F.col("t") < F.col("latest_inflow_time")))
                 .groupBy("receiver_account_id").agg(F.max("t").alias("_p2")))
     return (latest.join(earlier_days, "receiver_account_id", "left").join(same_day, "receiver_account_id", "left")

@@ -187,7 +187,8 @@ def incremental_daily_screen(spark: SparkSession, tables: Tables, results_path:
          .partitionBy("screen_date").parquet(results_path))
         spark.createDataFrame([(d,) for d in chunk], "screen_date DATE").write.mode("append").parquet(manifest)
     try:
-        return spark.read.parquet(results_path).select("screen_date", *SCREEN_COLUMNS)
+        # without a row in any day there are no files to take a schema from
+        return spark.read.schema(_daily_schema(tables)).parquet(results_path).select("screen_date", *SCREEN_COLUMNS)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txsentry.sources.schemas import SCHEMAS
+from txsentry.sources.tables import scan_table
 
 # Rows may arrive this late by event time; state older than this is dropped.
 LATENESS = "30 days"
@@ -27,11 +28,16 @@ LATENESS = "30 days"
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                 files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of one table from ``folder`` (by default the file ``<table>.parquet``)."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", glob or f"{table}.parquet")
-            .parquet(folder))
+    """Stream one table from ``folder``: ``<table>.parquet``, or the files that match ``glob``.
+
+    The table may be a single file or a directory of part files. A missing table is an error.
+    """
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    if glob:
+        return stream.option("pathGlobFilter", glob).parquet(folder)
+    scan_table(spark, folder, table)  # fails where a stream would wait for a first file
+    # as a pattern the path may be a file; a plain path has to be a directory
+    return stream.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append") -> None:
