@@ -164,7 +164,7 @@ def judge_quality(docs: DataFrame, **options) -> DataFrame:
     windows. Null texts have no words; a null language or source is a group of its own;
     repeated rows stay repeated.
     """
-    judged = robust_outliers(document_statistics(docs), **options)
+    judged = robust_outliers(stored(document_statistics(docs), "quality-counts"), **options)
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("outlier"))
 
 
