@@ -14,7 +14,7 @@ from txsentry.llm.token_files import count_flat, read_orc_index, write_flat, wri
 
 @pytest.fixture(scope="module")
 def rows(odd_rows):
-    more = ["It's  two spaces", "naïve café, vîte!", " leading", "trailing ", "a\n b", "x1y2 3.14 $5", "Größe ÀÉ...", "日本語 text", "<|endoftext|> word"]
+    more = ["It's  two spaces", "naïve café, vîte!", " leading", "trailing ", "a\n b", "x1y2 3.14 $5", "Größe ÀÉ...", "日本語 text", "<|endoftext|> word", "# title # and #tag", "##"]
     return [r for r in odd_rows if r[0] is not None] + [(50 + i, t) for i, t in enumerate(more)]
 
 
@@ -34,10 +34,13 @@ def test_orc_index_equals_the_tokenizer(spark, documents, rows, ids):
     assert sorted(map(tuple, read_orc_index(spark, path).collect())) == sorted(want)
 
 
-def test_flat_files_are_counted_over_block_edges(spark, documents, rows, ids):
+def test_flat_files_are_counted_over_block_edges(spark, documents, rows):
+    """Also where texts hold the characters of low ids or spell out the end token."""
     path = fresh_path(spark, "test-flat")
     write_flat(documents(rows).repartition(3), path, vocabulary_path())
-    want = Counter(len(tokens) for _, tokens in ids)
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    tokenizer.encode_special_tokens = True
+    want = Counter(len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1 for _, text, *_ in rows)
     for block_bytes in (64, 4096, 8 << 20):
         found = count_flat(spark, path, block_bytes=block_bytes).collect()
         assert Counter(r.n_tokens for r in found) == want
@@ -48,6 +51,11 @@ def test_flat_files_are_counted_over_block_edges(spark, documents, rows, ids):
             assert all(a[1] + a[2] == b[1] for a, b in zip(inside, inside[1:], strict=False))
 
 
+def test_an_end_id_that_texts_have_is_refused(spark, documents):
+    with pytest.raises(Exception, match="can't mark the end"):
+        write_flat(documents([(1, "# title")]), fresh_path(spark, "test-flat"), vocabulary_path(), end_id=END_ID)
+
+
 def test_no_documents(spark, documents):
     for write, read in ((write_orc, read_orc_index), (write_flat, count_flat)):
         path = fresh_path(spark, "test-empty")

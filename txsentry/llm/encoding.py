@@ -14,6 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
+#: The vocabulary's own end-of-text id, which no text has when special tokens are read as text.
+FLAT_END_ID = 50256
 #: Words kept per Python worker, about 100 bytes each.
 CACHED_WORDS = 1_000_000
 #: Latin letters, then closing marks: two units that the tokenizer never joins.
@@ -34,9 +36,10 @@ class Encoder:
     are encoded as a whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = special_as_text
         rules = json.loads(self.tokenizer.to_str())
         split = rules["pre_tokenizer"] or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
@@ -84,6 +87,10 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The encoder of a vocabulary file, once per Python worker."""
-    return Encoder(path)
+def encoder(path: str, special_as_text: bool = False) -> Encoder:
+    """The encoder of a vocabulary file, once per Python worker.
+
+    With ``special_as_text`` a text that spells out a special token gets the ids of its
+    characters, so the special id stays free for other uses.
+    """
+    return Encoder(path, special_as_text)

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txsentry.llm.encoding import END_ID, encoder
+from txsentry.llm.encoding import END_ID, FLAT_END_ID, encoder
 from txsentry.llm.storage import stored
 
 #: Texts encoded at a time; a batch's ids fit in memory beside them.
@@ -86,21 +86,25 @@ def read_orc_index(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def write_flat(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
+def write_flat(docs: DataFrame, path: str, vocabulary: str, end_id: int = FLAT_END_ID) -> None:
     """Write the ids of all documents to flat files at ``path``: two bytes an id, nothing else.
 
     Each task writes its documents in the order it reads them. Spark's text writer puts
     out the bytes as they are, with the end id as the separator after each row, so files
-    of lost tasks are replaced as in any other table.
+    of lost tasks are replaced as in any other table. Nothing but the end id tells the
+    documents apart, so special tokens spelled out in a text are encoded as text, and a
+    text that still has the end id among its ids is an error.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary, special_as_text=True).encode
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 texts = [t or "" for t in batch.column(0).slice(at, TEXTS).to_pylist()]
                 ids = [np.frombuffer(x, "<u4") for x in encode(texts)]
                 if any(x.size and x.max() > 0xFFFF for x in ids):
                     raise ValueError("flat files hold ids up to 65535")
+                if any((x == end_id).any() for x in ids):
+                    raise ValueError(f"id {end_id} occurs in a text and can't mark the end of documents")
                 yield pa.RecordBatch.from_arrays([pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary())], ["ids"])
 
     end = end_id.to_bytes(2, "little").decode("latin-1")
@@ -108,7 +112,7 @@ def write_flat(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID
      .write.option("lineSep", end).option("encoding", "ISO-8859-1").text(path))
 
 
-def count_flat(spark: SparkSession, path: str, end_id: int = END_ID, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def count_flat(spark: SparkSession, path: str, end_id: int = FLAT_END_ID, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``file, document, start, n_tokens, ended`` of every document in the flat files at ``path``.
 
     ``document`` counts from 0 in each file, ``start`` is the place of its first id and
