@@ -68,8 +68,8 @@ def test_checksums_and_context_decide_on_other_kinds(documents):
 
 def test_secrets_equal_plain_searches(documents, odd_rows):
     rows = odd_rows + made_up(SECRETS, 10)
-    once = list(dict.fromkeys(rows))  # equal rows give one
-    check(secret_report(documents(rows)), once, plain_secrets)
+    rows += rows[-3:]  # repeated rows, with and without secrets
+    check(secret_report(documents(rows)), rows, plain_secrets)
 
 
 def test_weak_parts_need_a_partner(documents):

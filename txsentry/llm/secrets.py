@@ -53,11 +53,11 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     A span has ``start, rank, end, kind, partners``: the roles (identifier, secret, endpoint)
     of other parts within its scope. Weak identifiers need a secret in scope, weak secrets an
     identifier, endpoints both. Places count code points, the end is exclusive. A null text
-    counts as empty. Rows with the same ``doc_id`` and text give one row.
+    counts as empty; repeated rows stay repeated.
     """
     found = with_matches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), PATTERNS)
     parts = [_parts(kind, rank) for rank, kind in enumerate(PATTERNS)]
-    rows = found.select("doc_id", "text_hash", F.explode_outer(F.concat(*parts)).alias("part")).select("doc_id", "text_hash", "part.*")
+    rows = found.select("doc_id", "text_hash", F.posexplode_outer(F.concat(*parts)).alias("nth", "part")).select("doc_id", "text_hash", "nth", "part.*")
     scope = Window.partitionBy("doc_id", "text_hash").orderBy("start").rangeBetween(-scope_chars, scope_chars)
     near = {role: F.coalesce(F.max((F.col("role") == role).cast("int")).over(scope), F.lit(0)) for role in ("identifier", "secret", "endpoint")}
     rows = rows.withColumns({f"_{role}": seen for role, seen in near.items()})
@@ -66,7 +66,9 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
               | (F.col("kind") == "random") & (F.col("_identifier") == 1)
               | (F.col("kind") == "endpoint") & (F.col("_identifier") == 1) & (F.col("_secret") == 1))
     span = F.when(needed, F.struct("start", "rank", "end", "kind", partners.alias("partners")))
-    return (rows.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("spans")).drop("text_hash"))
+    repeats = F.count_if(F.coalesce("nth", F.lit(0)) == 0)  # each row of the table has one first part, or none at all
+    found = rows.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("spans"), repeats.alias("repeats"))
+    return found.select("doc_id", "spans", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).drop("col")
 
 
 def _count(kind: str) -> Column:
