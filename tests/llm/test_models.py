@@ -35,7 +35,9 @@ def test_notices_are_found_and_mentions_are_not(documents, odd_rows):
     rows = odd_rows + [
         (100, "Some text.\nThis file is released under the MIT License.\nMore text."), (101, "Code licensed under the Apache License, Version 2.0"),
         (102, "My brother works at MIT these days."), (103, "Ich fahre mit dem Rad."), (104, "An Apache helicopter flew by."),
-        (105, "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0")]
+        (105, "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0"),
+        (106, "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software"), (107, "I hereby declare the games open."),
+        (108, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"), (109, "Redistribution of income is debated.")]
     found = {(r.doc_id, r.family) for r in find_licences(documents(rows)).collect()}
-    assert found == {(100, "mit"), (101, "apache"), (105, "mit"), (105, "apache")}
+    assert found == {(100, "mit"), (101, "apache"), (105, "mit"), (105, "apache"), (106, "mit"), (108, "bsd")}
     assert find_licences(documents([])).count() == 0

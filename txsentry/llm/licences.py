@@ -1,9 +1,10 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed against templates.
 
 Sparse word n-grams feed a logistic regression over licence families and an unknown class.
-A predicted family counts only if the paragraph also names it and shares enough words with
-one of its templates. So paragraphs that name no licence are left out before the model
-without changing any result.
+A predicted family counts only if the paragraph also has one of its telling words (its name,
+or a word of a licence text that doesn't name itself) and shares enough words with one of its
+templates. So paragraphs without a telling word are left out before the model without
+changing any result.
 """
 
 from __future__ import annotations
@@ -23,22 +24,28 @@ TEMPLATES = {
                "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
                "This software is released under the Apache 2.0 licence.", "SPDX-License-Identifier: Apache-2.0"],
     "mit": ["Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
-            "Distributed under the MIT licence, see the file LICENSE.", "SPDX-License-Identifier: MIT"],
+            "Distributed under the MIT licence, see the file LICENSE.", "SPDX-License-Identifier: MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, "
+            "to deal in the Software without restriction"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
             "Licensed under the GPL, version 2 or later.", "SPDX-License-Identifier: GPL-3.0-or-later"],
     "bsd": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-            "Released under the BSD 3-Clause License.", "Distributed under the terms of the BSD licence.", "SPDX-License-Identifier: BSD-3-Clause"],
+            "Released under the BSD 3-Clause License.", "Distributed under the terms of the BSD licence.", "SPDX-License-Identifier: BSD-3-Clause",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
            "Text is available under the Creative Commons Attribution-ShareAlike License.", "SPDX-License-Identifier: CC-BY-4.0"],
 }
-#: Names of the families as words; a notice holds one of its family's.
-NAMES = {"apache": ["apache"], "mit": ["mit"], "gpl": ["gpl", "gnu"], "bsd": ["bsd"], "cc": ["cc", "creative"]}
+#: Telling words; a notice holds one of its family's.
+NAMES = {"apache": ["apache"], "mit": ["mit", "hereby"], "gpl": ["gpl", "gnu"], "bsd": ["bsd", "redistribution"], "cc": ["cc", "creative"]}
 #: Sentences that name a family or speak of licences without granting one.
 OTHERS = ["The Apache helicopter landed near the river.", "She studied physics at MIT and later taught there.",
           "Mit dem Zug fahren wir nach Berlin.", "The gnu is a large antelope of the plains.", "Please send the letter in cc to the office.",
           "Creative people often work at night.", "He lost his driving licence last year.", "The committee released the report under pressure.",
-          "BSD was written at a university.", "The licence fee pays for public radio.", "Er kommt mit der neuen Version.", "GNU stands for a recursive name."]
+          "BSD was written at a university.", "The licence fee pays for public radio.", "Er kommt mit der neuen Version.", "GNU stands for a recursive name.",
+          "The parties hereby agree to the terms of this contract.", "Permission is hereby refused to any person without a ticket.",
+          "The redistribution of land was permitted under certain conditions.", "Redistribution of wealth is a matter of politics."]
 UNKNOWN = "unknown"
 FEATURES = 1 << 12
 LEAST_PROBABILITY, LEAST_SHARED = 0.5, 0.5
