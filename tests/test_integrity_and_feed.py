@@ -101,6 +101,19 @@ def test_feed_import(spark):
     assert again == {i: tuple(r) for i, r in merged.items()}
 
 
+def test_feed_import_over_its_own_output_changes_nothing(spark, sf0001, tmp_path):
+    from txsentry import jobs as J
+
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    first = sorted(J.import_transfer_feed(spark, sf0001, out).collect(), key=lambda r: r.id)
+    merged = spark.createDataFrame(first, spark.read.parquet(f"{out}/transfers").schema)
+    merged.write.parquet(str(tables / "transfers.parquet"))
+    spark.read.parquet(f"{sf0001}/transfer_feed.parquet").write.parquet(str(tables / "transfer_feed.parquet"))
+    again = sorted(J.import_transfer_feed(spark, str(tables), out).collect(), key=lambda r: r.id)
+    assert again == first
+    assert spark.read.parquet(f"{out}/new_ids").count() > 0
+
+
 def test_feed_reconciliation(spark):
     t = _tables(spark)
     got = {r.id: (r.known, r.deliveries, r.final_status, r.status_changed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -114,6 +115,25 @@ def test_incremental_daily_screen_resumes(spark, sf001, tables, tmp_path):
     assert len(rows) == len(set(rows))
 
 
+def test_daily_screen_follows_late_and_removed_rows(spark, tables, tmp_path):
+    """Days whose rows changed are screened again and give what a fresh run gives; emptied days lose their rows."""
+    from txsentry.plans.batch import incremental_daily_screen
+
+    def screen(transfers, name):
+        found = incremental_daily_screen(spark, replace(tables, transfers=transfers), str(tmp_path / name), chunk_days=400)
+        return sorted(found.select("screen_date", "transaction_id", "metric_a", "metric_b", "metric_c").collect())
+
+    whole = screen(tables.transfers, "fresh")
+    assert whole
+    day = whole[0].screen_date
+    without_day = tables.transfers.where(~F.to_date("created_at").eqNullSafe(F.lit(day)))
+    late = tables.transfers.where(f"id <> {whole[-1].transaction_id}")
+    assert screen(late, "kept") != whole
+    assert screen(tables.transfers, "kept") == whole
+    assert screen(without_day, "kept") == [r for r in whole if r.screen_date != day]
+    assert screen(tables.transfers.limit(0), "kept") == [] == screen(tables.transfers.limit(0), "nothing")
+
+
 def test_sql_table_function_pages(spark, sf001):
     from txsentry.functions.sql_functions import register_risk_transactions, register_tables
 

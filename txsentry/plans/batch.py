@@ -28,6 +28,7 @@ from txsentry.operators.rules import login_set, transfer_set
 from txsentry.operators.temporal import flag_after_triggers, sum_before
 from txsentry.plans.screens import SCREEN_COLUMNS, risk_level
 from txsentry.sources.schemas import MONEY_SUM
+from txsentry.sources.sinks import read_or_empty
 from txsentry.sources.tables import Tables
 
 
@@ -146,13 +147,20 @@ def daily_requests(spark: SparkSession, days: list[date]) -> DataFrame:
     )
 
 
-def transfer_day_span(tables: Tables) -> tuple[date, date] | None:
-    """First and last UTC day holding a transfer (one small aggregate)."""
-    day = F.to_date("created_at")
-    row = tables.transfers.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
+def day_versions(tables: Tables) -> dict[date, int]:
+    """For each UTC day with transfers, a hash of the transfers and logins that its screen reads.
+
+    One grouped pass over narrow columns; the driver gets one number a day.
+    """
+    def hashed(df: DataFrame, time: str, *columns: str) -> DataFrame:
+        return df.select(F.to_date(time).alias("day"), F.lit(time).alias("of"), F.xxhash64(time, *columns).alias("row"))
+
+    rows = hashed(tables.transfers, "created_at", "id", "sender_account_id", "receiver_account_id", "amount", "status") \
+        .unionByName(hashed(tables.logins, "login_at", "account_id"))
+    days = rows.where("day is not null").groupBy("day").agg(
+        F.count_if(F.col("of") == "created_at").alias("transfers"),
+        F.xxhash64(F.count(F.lit(1)), F.bit_xor("row")).alias("version"))
+    return {r["day"]: r["version"] for r in days.where("transfers > 0").collect()}
 
 
 def incremental_daily_screen(spark: SparkSession, tables: Tables, results_path: str,
@@ -161,38 +169,33 @@ def incremental_daily_screen(spark: SparkSession, tables: Tables, results_path:
 
     Days are run in chunks; each chunk overwrites only its own ``screen_date``
     partitions (dynamic partition overwrite), then its days are recorded in a
-    manifest. A restart reads the manifest and continues with the first day not
-    recorded, so nothing is skipped or written twice; ``rerun`` forces days again.
+    manifest with the version of their rows. A run screens the days that are not
+    recorded or whose transfers or logins have changed since, such as days that late
+    rows fell into; so a restart goes on with the first day not completely written.
+    ``rerun`` forces days again. Changed account details alone don't bring a day back.
+
+    Each stored day also has one row without a transfer, so that a day which has
+    become empty replaces its old rows; readers of the table leave these rows out.
     """
-    span = transfer_day_span(tables)
     manifest = f"{results_path.rstrip('/')}_manifest"
-    if span is None:
-        return spark.createDataFrame([], _daily_schema(tables))
-    done: set[date] = set()
-    try:
-        done = {r["screen_date"] for r in spark.read.parquet(manifest).select("screen_date").collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    forced = set(rerun or [])
-    all_days = [span[0] + timedelta(days=i) for i in range((span[1] - span[0]).days + 1)]
-    todo = [d for d in all_days if d not in done or d in forced]
+    runs = read_or_empty(spark, manifest, "screen_date DATE, version BIGINT, run BIGINT")
+    last = runs.groupBy("screen_date").agg(F.max_by("version", "run").alias("version"), F.max("run").alias("run")).collect()
+    done = {r["screen_date"]: r["version"] for r in last}
+    run = 1 + max((r["run"] or 0 for r in last), default=0)
+    versions, forced = day_versions(tables), set(rerun or [])
+    todo = [d for d in sorted({*versions, *done}) if done.get(d) != versions.get(d) or d in forced]
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
-        first, last = min(chunk), max(chunk)
-        bounds = Period(datetime(first.year, first.month, first.day),
-                        datetime(last.year, last.month, last.day) + timedelta(days=1))
-        rows = screen_many(tables, daily_requests(spark, chunk), ["screen_date"], bounds)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        first, end = chunk[0], chunk[-1] + timedelta(days=1)
+        bounds = Period(datetime(first.year, first.month, first.day), datetime(end.year, end.month, end.day))
+        days = daily_requests(spark, chunk)
+        rows = screen_many(tables, days, ["screen_date"], bounds)
+        (rows.unionByName(days.select("screen_date"), allowMissingColumns=True)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("screen_date").parquet(results_path))
-        spark.createDataFrame([(d,) for d in chunk], "screen_date DATE").write.mode("append").parquet(manifest)
-    try:
-        # without a row in any day there are no files to take a schema from
-        return spark.read.schema(_daily_schema(tables)).parquet(results_path).select("screen_date", *SCREEN_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], _daily_schema(tables))
+        spark.createDataFrame([(d, versions.get(d), run) for d in chunk], runs.schema).write.mode("append").parquet(manifest)
+    stored = read_or_empty(spark, results_path, _daily_schema(tables))
+    return stored.where("transaction_id is not null").select("screen_date", *SCREEN_COLUMNS)
 
 
 def _daily_schema(tables: Tables):
