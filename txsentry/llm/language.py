@@ -47,7 +47,8 @@ def train(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> tuple[
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.where("lang is not null and text is not null").select("doc_id", "lang").withColumn(
         "nth", F.row_number().over(pick)).where(F.col("nth") <= per_language).select("doc_id")
-    sample = labelled.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi").select("lang", "text")
+    # at most per_language ids a language, far less than the model itself; so the texts needn't be shuffled
+    sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         total = sum((np.bincount(trigrams(t.encode("utf-8", "replace")), minlength=BUCKETS) for t in group["text"] if t), np.zeros(BUCKETS, int))
