@@ -70,16 +70,30 @@ def test_restating_jobs_restart(spark, sf001, arrive, tmp_path):
     src = arrive(range(0, 1))
     SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"])
     SR.streaming_transfer_alerts(spark, src, f"{out}/a", GLOB["transfers"], GLOB["logins"])
-    SR.streaming_feed_upsert(spark, src, t.transfers, f"{out}/f", GLOB["transfer_feed"])
     arrive(range(1, PIECES))
     d = SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"])
     a = SR.streaming_transfer_alerts(spark, src, f"{out}/a", GLOB["transfers"], GLOB["logins"])
-    merged, quarantine = SR.streaming_feed_upsert(spark, src, t.transfers, f"{out}/f", GLOB["transfer_feed"])
-    feed = spark.read.parquet(os.path.join(sf001, "transfer_feed.parquet"))
     assert sorted(d.collect()) == sorted(dormant_reactivations(t.transfers).collect())
     assert sorted(a.collect()) == sorted(SR.transfer_alerts(t.transfers, t.logins).collect())
-    assert sorted(merged.collect()) == sorted(FD.import_transfer_feed(t.transfers, feed).collect())
+
+
+def test_streamed_feed_equals_import_and_keeps_ids(spark, sf001, arrive, tmp_path):
+    t = load_tables(spark, sf001)
+    feed = spark.read.parquet(os.path.join(sf001, "transfer_feed.parquet"))
+    once = FD.import_transfer_feed(t.transfers, feed)
+    src = arrive(range(0, 3))
+
+    def run(out):
+        return SR.streaming_feed_upsert(spark, src, t.transfers, str(tmp_path / out), GLOB["transfer_feed"])
+
+    run("stopped")
+    kept = {tuple(r) for r in spark.read.parquet(str(tmp_path / "stopped" / "new_ids")).collect()}
+    arrive(range(3, PIECES))
+    merged, quarantine = run("stopped")
     assert sorted(quarantine.collect()) == sorted(FD.feed_quarantine(feed).collect())
+    assert kept and kept < {tuple(r) for r in spark.read.parquet(str(tmp_path / "stopped" / "new_ids")).collect()}
+    assert merged.select("id").distinct().count() == merged.count() == once.count()
+    assert sorted(run("at once")[0].collect()) == sorted(once.collect())
 
 
 def test_replaying_a_batch_changes_nothing(spark, sf001, arrive, tmp_path):

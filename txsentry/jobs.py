@@ -455,17 +455,13 @@ def import_transfer_feed(spark: SparkSession, location: str, target: str | None
     transfers, so importing the feed again, also over the merged table, gives the same."""
     from txsentry.operators.feed import feed_quarantine as quarantine
     from txsentry.operators.feed import import_transfer_feed as merge
-    from txsentry.operators.feed import new_transfer_ids
-    from txsentry.sources.sinks import read_or_empty, read_table, replace_table
+    from txsentry.sources.sinks import read_table, replace_table
 
     out = _output(spark, location, "feed_import", target)
     transfers = _raw(spark, location, "transfers")
     feed = _raw(spark, location, "transfer_feed")
     quarantine(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    given = read_or_empty(spark, f"{out}/new_ids", "feed_seq BIGINT, id BIGINT")
-    new_transfer_ids(transfers, feed, given).write.mode("append").parquet(f"{out}/new_ids")
-    ids = spark.read.schema(given.schema).parquet(f"{out}/new_ids")
-    replace_table(merge(transfers, feed, ids), f"{out}/transfers")
+    replace_table(merge(transfers, feed, f"{out}/new_ids"), f"{out}/transfers")
     return read_table(spark, f"{out}/transfers", "transfers")
 
 

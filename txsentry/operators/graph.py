@@ -67,10 +67,11 @@ def forwarding_chain_depth(large: DataFrame) -> DataFrame:
 
     ``depth(x) = 1 + max(depth(y))`` over forwards y of x. Depths only grow, so each
     round pushes the depths that changed to the transfers they forward, until no
-    depth changes.
+    depth changes. Transfers without a forward, nearly all of them, have depth 1 and
+    stay out of the rounds.
     """
     edges = forwards(large).select("x_id", "y_id").checkpoint()
-    depth = large.select("id", F.lit(1).alias("depth")).checkpoint()
+    depth = edges.select(F.col("x_id").alias("id"), F.lit(2).alias("depth")).distinct().checkpoint()
     changed = depth
     for _ in range(MAX_ROUNDS):
         cand = (edges.join(changed.select(F.col("id").alias("y_id"), "depth"), "y_id")
@@ -82,7 +83,8 @@ def forwarding_chain_depth(large: DataFrame) -> DataFrame:
         changed = new_depth.where("_grew").select("id", "depth")
         depth = new_depth.select("id", "depth")
         if changed.isEmpty():
-            return depth.select(F.col("id").alias("transaction_id"), F.col("depth").cast("int").alias("depth"))
+            return (large.select("id").join(depth, "id", "left")
+                    .select(F.col("id").alias("transaction_id"), F.coalesce("depth", F.lit(1)).cast("int").alias("depth")))
     raise RuntimeError("forward chains did not settle: the forwards contain a cycle of equal-time transfers")
 
 

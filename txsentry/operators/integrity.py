@@ -4,7 +4,10 @@ a Spark job over whole tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.functions.columns import norm_code, whole_seconds
@@ -81,9 +84,8 @@ def dedupe(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _violation(df: DataFrame, table: str, rule: str, cond: Column | None = None) -> DataFrame:
-    out = df if cond is None else df.where(cond)
-    return out.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("id").cast("long").alias("id"))
+def _violation(df: DataFrame, table: str, rule: str) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("id").cast("long").alias("id"))
 
 
 def constraint_violations(tables: Tables) -> DataFrame:
@@ -98,21 +100,16 @@ def constraint_violations(tables: Tables) -> DataFrame:
     for table, df in frames.items():
         dup = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         parts.append(_violation(dup, table, "duplicate_key"))
-        null_cond = F.col("id").isNull()
-        for c in REQUIRED[table]:
-            null_cond = null_cond | F.col(c).isNull()
-        parts.append(_violation(df, table, "null_required", null_cond))
-        long_cond = None
-        for c, width in MAX_LENGTHS[table].items():
-            cond = F.coalesce(F.char_length(c) > width, F.lit(False))
-            long_cond = cond if long_cond is None else (long_cond | cond)
-        parts.append(_violation(df, table, "too_long", long_cond))
+        missing = [F.col(c).isNull() for c in ("id", *REQUIRED[table])]
+        long = [F.coalesce(F.char_length(c) > width, F.lit(False)) for c, width in MAX_LENGTHS[table].items()]
+        broken = F.array_compact(F.array(F.when(reduce(or_, missing), F.lit("null_required")),
+                                         F.when(reduce(or_, long), F.lit("too_long"))))
+        parts.append(df.select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"), F.col("id").cast("long").alias("id")))
     ids = tables.accounts.select(F.col("id").alias("_acct")).where(F.col("_acct").isNotNull()).distinct()
-    refs = [("logins", tables.logins, "account_id"), ("transfers", tables.transfers, "sender_account_id"),
-            ("transfers", tables.transfers, "receiver_account_id")]
-    for table, df, col in refs:
-        orphans = df.where(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("_acct"), "left_anti")
-        parts.append(_violation(orphans, table, "orphan"))
+    refs = {"logins": ("account_id",), "transfers": ("sender_account_id", "receiver_account_id")}
+    for table, columns in refs.items():
+        named = frames[table].select("id", F.explode(F.array(*columns)).alias("_acct")).where(F.col("_acct").isNotNull())
+        parts.append(_violation(named.join(ids, "_acct", "left_anti"), table, "orphan"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

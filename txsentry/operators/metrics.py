@@ -153,9 +153,9 @@ def prior_inflow(transfers: DataFrame, large: DataFrame, period: Period,
     start = None if period.start is None else period.start - timedelta(seconds=lookback_s)
     contributions = transfer_set(transfers, Period(start, period.end), posted=True,
                                  columns=("id", "receiver_account_id", "t", "amount"))
-    ends = large.select(F.struct(F.col("id"), F.lit(1).alias("side")).alias("probe_id"), "receiver_account_id", "t")
-    starts = large.select(F.struct(F.col("id"), F.lit(0).alias("side")).alias("probe_id"), "receiver_account_id",
-                          (F.col("t") - F.expr(f"INTERVAL {lookback_s} SECONDS")).alias("t"))
-    totals = sum_before(contributions, ends.unionByName(starts), "receiver_account_id")
+    probes = large.select("id", "receiver_account_id", "t", F.explode(F.array(F.lit(0), F.lit(1))).alias("side")).select(
+        F.struct("id", "side").alias("probe_id"), "receiver_account_id",
+        F.when(F.col("side") == 1, F.col("t")).otherwise(F.col("t") - F.expr(f"INTERVAL {lookback_s} SECONDS")).alias("t"))
+    totals = sum_before(contributions, probes, "receiver_account_id")
     signed = F.when(F.col("probe_id.side") == 1, F.col("total")).otherwise(-F.col("total"))
     return totals.groupBy(F.col("probe_id.id").alias("id")).agg(F.sum(signed).cast(MONEY_SUM).alias("prior_inflow"))

@@ -9,6 +9,7 @@ from txsentry.config import Period, ScreenParams
 from txsentry.functions.columns import is_large_posted
 from txsentry.operators.metrics import receiver_inflow, sender_metrics, transfer_flags
 from txsentry.operators.rules import INFLOW_COLUMNS, login_set, transfer_set
+from txsentry.session import checkpoint_dir
 from txsentry.sources.schemas import MONEY_SUM
 from txsentry.sources.tables import Tables
 
@@ -83,23 +84,29 @@ def system_stats(tables: Tables, posted_only: bool = True) -> DataFrame:
 def recent_transactions(tables: Tables, limit: int = 100) -> DataFrame:
     """The newest transfers of any size or status whose two parties exist, with names.
 
-    Existence is a semi-join. The newest ``limit`` distinct transfers are found with a
-    ``dense_rank`` limit, which Spark applies per partition before any shuffle (stored
-    copies share a rank), so the table is never de-duplicated as a whole; only those
-    rows meet the account table again for the names.
+    The newest rows are taken first, per partition before any shuffle, and only their
+    parties are looked up. Where so many of them name an unknown party that fewer than
+    ``limit`` are left, the parties of the whole table are checked.
     """
     from pyspark.sql import Window
 
     ids = tables.accounts.select("id")
-    tx = (
-        tables.transfers.select("id", "created_at", "amount", "description", "status",
-                                "sender_account_id", "receiver_account_id")
-        .join(ids.withColumnRenamed("id", "sender_account_id"), "sender_account_id", "left_semi")
-        .join(ids.withColumnRenamed("id", "receiver_account_id"), "receiver_account_id", "left_semi")
-    )
     order = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
-    top = (tx.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
-           .where(F.col("_rank") <= limit).drop("_rank").distinct())
+    tx = tables.transfers.select("id", "created_at", "amount", "description", "status", "sender_account_id", "receiver_account_id")
+
+    def newest(rows: DataFrame, n: int) -> DataFrame:
+        ranked = rows.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))  # repeated rows share a rank
+        return ranked.where(F.col("_rank") <= n).drop("_rank").distinct()
+
+    def with_parties(rows: DataFrame) -> DataFrame:
+        return (rows.join(ids.withColumnRenamed("id", "sender_account_id"), "sender_account_id", "left_semi")
+                .join(ids.withColumnRenamed("id", "receiver_account_id"), "receiver_account_id", "left_semi"))
+
+    checkpoint_dir(tx.sparkSession)
+    candidates = newest(tx, 2 * limit).checkpoint()
+    known = with_parties(candidates)
+    enough = known.count() >= limit or candidates.count() < 2 * limit
+    top = newest(known if enough else with_parties(tx), limit)
     names = tables.accounts.select("id", "name")
     out = (
         top.join(names.select(F.col("id").alias("sender_account_id"), F.col("name").alias("sender_name")),

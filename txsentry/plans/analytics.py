@@ -87,7 +87,7 @@ def threshold_grid_evaluation(screen: DataFrame, disputes: DataFrame, top: int =
     spark = screen.sparkSession
     grid = spark.createDataFrame([(a, b, 0, 0, 0) for a in range(top + 1) for b in range(top + 1)],
                                  "min_a INT, min_b INT, n BIGINT, nl BIGINT, tp BIGINT")
-    all_tp = cells.agg(F.sum("tp").alias("p")).scalar()
+    all_tp = F.max("true_positives").over(Window.partitionBy())  # thresholds of 0 admit every transfer
     agg = grid.unionByName(spread.select("min_a", "min_b", "n", "nl", "tp")).groupBy("min_a", "min_b").agg(
         F.sum("n").cast("long").alias("flagged"),
         F.sum("nl").cast("long").alias("labelled_flagged"),

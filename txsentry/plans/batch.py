@@ -84,12 +84,9 @@ def screen_many(tables: Tables, requests: DataFrame, keys: list[str], bounds: Pe
     # C per (request, receiver) is computed from the listing directly, alongside A and B:
     # its cost is the pass over the posted inflows, not the number of probes.
     pairs = listed.select(*keys, "receiver_account_id", "w_start", "w_end").distinct()
-    probe_key = [F.col(k) for k in keys] + [F.col("receiver_account_id")]
-    probes = pairs.select(
-        F.struct(*probe_key, F.lit(1).alias("side")).alias("probe_id"), "receiver_account_id", F.col("w_end").alias("t")
-    ).unionByName(pairs.select(
-        F.struct(*probe_key, F.lit(0).alias("side")).alias("probe_id"), "receiver_account_id", F.col("w_start").alias("t")
-    ))
+    probes = pairs.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        F.struct(*keys, "receiver_account_id", "side").alias("probe_id"), "receiver_account_id",
+        F.when(F.col("side") == 1, F.col("w_end")).otherwise(F.col("w_start")).alias("t"))
     contributions = transfer_set(tables.transfers, bounds, posted=True,
                                  columns=("id", "receiver_account_id", "t", "amount"))
     totals = sum_before(contributions, probes, "receiver_account_id")

@@ -6,12 +6,17 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings the screens assume: UTC wall-clock times and adaptive
 # execution, which re-plans joins from runtime sizes and splits skewed partitions
-# (one collection account may receive a large share of all transfers).
+# (one collection account may receive a large share of all transfers). A top-k within
+# a window is cut per partition before the shuffle whatever its k, and streaming state
+# lies in RocksDB on the executors' disks, so ids seen over years don't fill the heap.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,6 +4,8 @@
   (receiver = sender, 0..120 s later);
 * post-login pairs: logins joined with large posted transfers of the same account
   0..300 s later;
+  both joins are keyed by account and time slice, so the state of a busy account is
+  spread over many tasks and a row is compared with its own slice only;
 * dashboard counts: distinct ids per table, kept in state, counted in complete mode.
 
 Watermarks of 30 days bound the join and de-duplication state; the Parquet file sink
@@ -20,6 +22,9 @@ from txsentry.config import LOGIN_GAP_S, PASS_THROUGH_GAP_S
 from txsentry.functions.columns import is_large_posted, whole_seconds
 from txsentry.streaming.common import LATENESS, read_stream, run_batches, run_to_sink
 
+#: Seconds of an account's time that meet in one task of a join.
+JOIN_SLICE_S = 3600
+
 PAIR_SCHEMA = "inbound_id BIGINT, outbound_id BIGINT, account_id BIGINT, inbound_time TIMESTAMP, " \
               "outbound_time TIMESTAMP, gap_seconds BIGINT"
 LOGIN_PAIR_SCHEMA = "login_id BIGINT, transaction_id BIGINT, account_id BIGINT, login_at TIMESTAMP, " \
@@ -34,13 +39,23 @@ def large_transfer_stream(transfers: DataFrame) -> DataFrame:
             .dropDuplicatesWithinWatermark(["id"]))
 
 
+def _slices(first, gap_s: int):
+    """Each time slice that the ``gap_s`` seconds from ``first`` on touch: one, or two near its end."""
+    start = F.unix_seconds(first)
+    return F.explode(F.array_distinct(F.array(_slice(start), _slice(start + gap_s))))
+
+
+def _slice(seconds):
+    return F.floor(seconds / F.lit(JOIN_SLICE_S)).cast("long")
+
+
 def pass_through_pair_stream(transfers: DataFrame, gap_s: int = PASS_THROUGH_GAP_S) -> DataFrame:
     large = large_transfer_stream(transfers)
     inbound = large.select(F.col("id").alias("inbound_id"), F.col("receiver_account_id").alias("in_acct"),
-                           F.col("t").alias("inbound_time"))
+                           F.col("t").alias("inbound_time"), _slices(F.col("t"), gap_s).alias("in_slice"))
     outbound = large.select(F.col("id").alias("outbound_id"), F.col("sender_account_id").alias("out_acct"),
-                            F.col("t").alias("outbound_time"))
-    cond = ((F.col("in_acct") == F.col("out_acct"))
+                            F.col("t").alias("outbound_time"), _slice(F.unix_seconds("t")).alias("out_slice"))
+    cond = ((F.col("in_acct") == F.col("out_acct")) & (F.col("in_slice") == F.col("out_slice"))
             & (F.col("outbound_time") >= F.col("inbound_time"))
             & (F.col("outbound_time") <= F.col("inbound_time") + F.expr(f"INTERVAL {gap_s} SECONDS")))
     return inbound.join(outbound, cond, "inner").select(
@@ -51,13 +66,14 @@ def pass_through_pair_stream(transfers: DataFrame, gap_s: int = PASS_THROUGH_GAP
 def post_login_pair_stream(transfers: DataFrame, logins: DataFrame, gap_s: int = LOGIN_GAP_S) -> DataFrame:
     large = large_transfer_stream(transfers).select(
         F.col("id").alias("transaction_id"), F.col("sender_account_id").alias("tx_acct"),
-        F.col("t").alias("transfer_time"))
+        F.col("t").alias("transfer_time"), _slice(F.unix_seconds("t")).alias("tx_slice"))
     lg = (logins.where(F.col("login_at").isNotNull())
           .select(F.col("id").alias("login_id"), F.col("account_id").alias("lg_acct"),
                   whole_seconds("login_at").alias("login_at"))
           .withWatermark("login_at", LATENESS)
-          .dropDuplicatesWithinWatermark(["login_id"]))
-    cond = ((F.col("lg_acct") == F.col("tx_acct"))
+          .dropDuplicatesWithinWatermark(["login_id"])
+          .select("*", _slices(F.col("login_at"), gap_s).alias("lg_slice")))
+    cond = ((F.col("lg_acct") == F.col("tx_acct")) & (F.col("lg_slice") == F.col("tx_slice"))
             & (F.col("transfer_time") >= F.col("login_at"))
             & (F.col("transfer_time") <= F.col("login_at") + F.expr(f"INTERVAL {gap_s} SECONDS")))
     return lg.join(large, cond, "inner").select(

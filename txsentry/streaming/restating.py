@@ -11,8 +11,8 @@ the input was cut into batches, and a replayed batch rewrites only its own versi
   changes the 30-day prior inflow of the receiver's large transfers after it;
 * dormancy alerts: a new inflow changes the previous-inflow time of itself and the
   receiver's later inflows;
-* feed upsert: deliveries are merged on read (merge-on-read): the base table plus the
-  latest valid delivery per id, with new transfers numbered above every id seen.
+* feed upsert: the latest valid delivery of each id replaces the stored row; ids given to
+  new transfers are kept in a table and never change.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from txsentry.config import LOGIN_GAP_S, PASS_THROUGH_GAP_S, PRIOR_INFLOW_S, Per
 from txsentry.functions.columns import is_large_posted, is_posted, whole_seconds
 from txsentry.operators import feed as FD
 from txsentry.operators.metrics import gap_days, is_dormant_gap, prior_inflow
-from txsentry.operators.ordering import with_positions
 from txsentry.operators.rules import login_set, transfer_set
 from txsentry.operators.temporal import flag_after_triggers, previous_distinct_time
 from txsentry.sources.schemas import LOGINS, MONEY_SUM, TRANSFER_FEED, TRANSFERS
+from txsentry.sources.sinks import read_table, replace_table
 from txsentry.streaming.common import latest_versions, read_stream, read_versions, run_batches, write_version
 
 ALERT_COLUMNS = ["transaction_id", "sender_account_id", "receiver_account_id", "transaction_time",
@@ -205,10 +205,10 @@ def streaming_feed_upsert(spark: SparkSession, folder: str, base: DataFrame, out
                           files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Apply the feed to the transfers table as deliveries arrive; returns (merged table, quarantine).
 
-    Each batch writes its quarantined records and its valid deliveries as a version;
-    the merged table applies the latest valid delivery of every id to ``base`` and
-    numbers deliveries without an id, in ``feed_seq`` order, above every id stored or
-    delivered so far. After the whole feed it equals the batch import.
+    Each batch writes its quarantined records and its valid deliveries as a version. Once
+    the available input is consumed, deliveries without an id are numbered in ``feed_seq``
+    order, above every id stored or delivered so far, and the merged table is written.
+    Ids given by earlier runs stay. One run over the whole feed equals the batch import.
     """
     feed = read_stream(spark, folder, "transfer_feed", feed_glob, files_per_batch)
 
@@ -222,13 +222,10 @@ def streaming_feed_upsert(spark: SparkSession, folder: str, base: DataFrame, out
     valid_schema = FD.valid_deliveries(spark.createDataFrame([], TRANSFER_FEED)).schema
     valid = read_versions(spark, f"{out}/valid", valid_schema).drop("batch").dropDuplicates(["feed_seq"])
     tops = read_versions(spark, f"{out}/top", T.StructType([T.StructField("top", T.LongType())]))
-    top = base.select(F.col("id").alias("top")).unionByName(tops.select("top")).agg(
-        F.coalesce(F.max("top"), F.lit(0)).alias("_top"))
-    fresh = with_positions(valid.where(F.col("id").isNull()), [F.col("feed_seq").asc()], "_n")
-    fresh = fresh.withColumn("id", top.scalar() + F.col("_n")).drop("_n")
-    winners = FD._latest(valid.where(F.col("id").isNotNull()).unionByName(fresh), "id").select(
-        *[f.name for f in TRANSFERS.fields])
-    merged = base.distinct().join(winners.select("id"), "id", "left_anti").unionByName(winners)
+    taken = base.select("id").unionByName(tops.select(F.col("top").alias("id")))
+    ids = FD.kept_transfer_ids(valid, taken, f"{out}/new_ids")
+    replace_table(FD.merge_deliveries(base, valid, ids), f"{out}/transfers")
+    merged = read_table(spark, f"{out}/transfers", "transfers")
     quarantine = read_versions(spark, f"{out}/quarantine", QUARANTINE_SCHEMA) \
         .drop("batch").dropDuplicates(["feed_seq"])
     return merged, quarantine
