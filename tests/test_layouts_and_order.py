@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -12,9 +13,10 @@ from txsentry import jobs as J
 from txsentry.config import Period
 from txsentry.operators.metrics import previous_inflow
 from txsentry.operators.ordering import with_positions
+from txsentry.operators.reports import recent_transactions
 from txsentry.sources.schemas import SCHEMAS
 from txsentry.sources.sinks import cluster_by_account, export_tsv, partition_by_month
-from txsentry.sources.tables import scan_table
+from txsentry.sources.tables import load_tables, scan_table
 from txsentry.streaming.common import read_stream, run_to_sink
 
 
@@ -69,3 +71,17 @@ def test_layouts_write_few_files(spark, sf001, tmp_path):
 def test_listing_takes_and_ignores_thresholds(spark, sf0001):
     plain = J.list_large_transfers(spark, sf0001, time_range="1y").collect()
     assert plain and J.list_large_transfers(spark, sf0001, time_range="1y", min_a=9, min_b=9, max_c=0).collect() == plain
+
+
+@pytest.mark.parametrize("known", [1, 50])
+def test_newest_transfers_where_most_parties_are_unknown(spark, sf0001, known):
+    """The newest rows don't hold enough transfers between known accounts, so all are searched."""
+    t = load_tables(spark, sf0001)
+    few = t.accounts.orderBy("id").limit(known)
+    ids = {r.id for r in few.select("id").collect()}
+    rows = {(r.created_at, r.id) for r in t.transfers.select("created_at", "id", "sender_account_id", "receiver_account_id").collect()
+            if r.sender_account_id in ids and r.receiver_account_id in ids}
+    epoch = datetime(1970, 1, 1)
+    newest = sorted(rows, key=lambda r: (r[0] is None, -((r[0] or epoch) - epoch).total_seconds(), r[1]))[:5]
+    got = recent_transactions(replace(t, accounts=few), limit=5).collect()
+    assert [(r.created_at, r.id) for r in got] == newest
