@@ -44,3 +44,17 @@ def test_copies_are_found_and_clean_documents_stay(spark, documents, odd_rows):
     assert clean.count() == len(rows) - 3
     assert keep_clean(docs, benchmark.limit(0)).count() == len(rows)
     assert find_leaks(documents([]), benchmark).count() == 0
+
+
+def test_copies_of_a_passage_that_many_items_share_are_found(spark, documents):
+    rng = random.Random(7)
+
+    def text(n):
+        return [f"t{rng.randrange(5000)}" for _ in range(n)]
+
+    passage = text(150)
+    benchmark = spark.createDataFrame([(i, " ".join(passage + text(15))) for i in range(6)], "item_id long, text string")
+    edited = [w for i, w in enumerate(passage) if i % 12]
+    docs = documents([(1, " ".join(text(200) + passage + text(200))), (2, " ".join(text(90) + edited)), (3, " ".join(text(50) + passage[:60]))])
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(doc, item) for doc in (1, 2) for item in range(6)}

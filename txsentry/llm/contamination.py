@@ -1,13 +1,14 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
 A bitmap of fixed size marks the n-grams of all test items. One pass over the texts keeps
-the passages around marked n-grams; these meet the items they share a rare n-gram with by
+the passages around marked n-grams; these meet the items they share a seed with by
 an equi-join, and each pair is aligned word by word. Copies with changed, added or left-out
 words keep most of their score.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -65,17 +66,27 @@ def align(passage: np.ndarray, item: np.ndarray) -> float:
     return best / max(1, len(item))
 
 
-def _seeds(items: DataFrame) -> DataFrame:
-    """``text_key, seed`` of the distinct item texts: their n-grams that few items share."""
+def _seeds(items: DataFrame, least_share: float) -> DataFrame:
+    """``text_key, seed`` of the distinct item texts: their n-grams, without the most common ones.
+
+    An item only loses n-grams that more than RARE_ITEMS items share, and fewer of them than an
+    unbroken copy at ``least_share`` holds. So a long passage that many items share keeps seeds
+    too, while common phrases bring no documents.
+    """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            seeds = [np.unique(seed_hashes(plain_words(t))) for t in f["text"]]
-            yield pd.DataFrame({"text_key": np.repeat(f["text_key"], [*map(len, seeds)]), "seed": np.concatenate([*seeds, np.empty(0, "i8")])})
+            for key, text in zip(f["text_key"], f["text"], strict=True):
+                words = plain_words(text)
+                seeds, places = np.unique(seed_hashes(words), return_counts=True)
+                yield pd.DataFrame({"text_key": key, "seed": seeds, "places": places,
+                                    "spare": math.ceil(least_share * len(words)) - SEED_WORDS})
 
-    seeds = items.mapInPandas(cut, "text_key long, seed long")
+    seeds = items.mapInPandas(cut, "text_key long, seed long, places long, spare long")
     shared = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items"))
-    ranked = seeds.join(shared, "seed").withColumn("rarest", F.min("items").over(Window.partitionBy("text_key")))
-    return ranked.where((F.col("items") <= RARE_ITEMS) | (F.col("rarest") > RARE_ITEMS)).select("text_key", "seed")
+    # equally common ones in the order of their hashes, which spreads the kept ones over the item
+    commonest = Window.partitionBy("text_key").orderBy(F.desc("items"), "seed").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = seeds.join(shared, "seed").withColumn("lost", F.sum("places").over(commonest))
+    return ranked.where((F.col("items") <= RARE_ITEMS) | (F.col("lost") > F.col("spare"))).select("text_key", "seed")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -89,7 +100,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     named = benchmark.select("item_id", "text", F.xxhash64("text").alias("text_key")).where("text is not null")
     items = stored(named, "test-items")
     texts = items.groupBy("text_key").agg(F.first("text").alias("text"))
-    seeds = stored(_seeds(texts), "test-seeds")
+    seeds = stored(_seeds(texts, least_share), "test-seeds")
     slot = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
     marked = seeds.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((shiftrightunsigned(seed, {64 - BITMAP_BITS}) & 63) as int))")).alias("bits"))
     longest = texts.agg(F.max(F.size(F.split("text", r"[^\p{L}\p{N}]+")))).first()[0] or 0
