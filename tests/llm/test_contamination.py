@@ -58,3 +58,13 @@ def test_copies_of_a_passage_that_many_items_share_are_found(spark, documents):
     docs = documents([(1, " ".join(text(200) + passage + text(200))), (2, " ".join(text(90) + edited)), (3, " ".join(text(50) + passage[:60]))])
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
     assert found == {(doc, item) for doc in (1, 2) for item in range(6)}
+
+
+def test_edited_copies_of_short_items_are_found(spark, documents):
+    questions = ["What is the capital of France", "Who wrote Hamlet", "photosynthesis", "Which river flows through the old town of Prague today"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = documents([(1, "Here we ask: what is the main capital of France? Nobody knew."), (2, "They asked who really wrote Hamlet in the end."),
+                      (3, "Plants live by photosynthesis, as we know."), (4, "Say which river flows through the very old town of Prague today."),
+                      (5, "The capital gains of the old firm were small."), (6, "France")])
+    found = {(r.doc_id, r.item_id): round(r.share, 2) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 0): 0.92, (2, 1): 0.83, (3, 2): 1, (4, 3): 0.95}

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from txsentry.llm.storage import stored
 
-SEED_WORDS = 4
+#: Words of a seed, by the least words of an item. An edit leaves only short runs of a short item.
+SEED_WORDS = {12: 4, 9: 3, 4: 2, 1: 1}
 BITMAP_BITS = 24
 #: Items that may share an n-gram for it to count as rare.
 RARE_ITEMS = 3
@@ -37,12 +38,17 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_PLAIN).split()
 
 
-def seed_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each run of SEED_WORDS words; a shorter text has one of all its words."""
-    if not words:
+def seed_length(words: int, least_share: float) -> int:
+    """Words of an item's seeds; no more than a copy at ``least_share`` has."""
+    length = next((n for least, n in SEED_WORDS.items() if words >= least), 1)
+    return max(1, min(length, math.ceil(least_share * words)))
+
+
+def seed_hashes(words: list[bytes], n: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``n`` words."""
+    if len(words) < n:
         return np.empty(0, "<i8")
     codes = np.fromiter(map(zlib.crc32, words), "<u8", len(words))
-    n = min(SEED_WORDS, len(words))
     out = np.zeros(len(codes) - n + 1, "<u8")
     for i in range(n):
         out = (out ^ codes[i:len(codes) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +73,7 @@ def align(passage: np.ndarray, item: np.ndarray) -> float:
 
 
 def _seeds(items: DataFrame, least_share: float) -> DataFrame:
-    """``text_key, seed`` of the distinct item texts: their n-grams, without the most common ones.
+    """``text_key, seed, length`` of the distinct item texts: their n-grams, without the most common ones.
 
     An item only loses n-grams that more than RARE_ITEMS items share, and fewer of them than an
     unbroken copy at ``least_share`` holds. So a long passage that many items share keeps seeds
@@ -77,16 +83,17 @@ def _seeds(items: DataFrame, least_share: float) -> DataFrame:
         for f in frames:
             for key, text in zip(f["text_key"], f["text"], strict=True):
                 words = plain_words(text)
-                seeds, places = np.unique(seed_hashes(words), return_counts=True)
-                yield pd.DataFrame({"text_key": key, "seed": seeds, "places": places,
-                                    "spare": math.ceil(least_share * len(words)) - SEED_WORDS})
+                n = seed_length(len(words), least_share)
+                seeds, places = np.unique(seed_hashes(words, n), return_counts=True)
+                yield pd.DataFrame({"text_key": key, "seed": seeds, "places": places, "length": n,
+                                    "spare": math.ceil(least_share * len(words)) - n})
 
-    seeds = items.mapInPandas(cut, "text_key long, seed long, places long, spare long")
+    seeds = items.mapInPandas(cut, "text_key long, seed long, places long, length int, spare long")
     shared = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items"))
     # equally common ones in the order of their hashes, which spreads the kept ones over the item
     commonest = Window.partitionBy("text_key").orderBy(F.desc("items"), "seed").rowsBetween(Window.unboundedPreceding, 0)
     ranked = seeds.join(shared, "seed").withColumn("lost", F.sum("places").over(commonest))
-    return ranked.where((F.col("items") <= RARE_ITEMS) | (F.col("lost") > F.col("spare"))).select("text_key", "seed")
+    return ranked.where((F.col("items") <= RARE_ITEMS) | (F.col("lost") > F.col("spare"))).select("text_key", "seed", "length")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -107,6 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), "<i8")  # 2 MB, however many items there are
     for at, bits in marked.collect():
         bitmap[at] = bits
+    lengths = sorted(r.length for r in seeds.select("length").distinct().collect())
     shared = spark.sparkContext.broadcast(np.unpackbits(bitmap.view("u1"), bitorder="little").view(bool))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -116,16 +124,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = plain_words(text.as_py())
-                seeds = seed_hashes(words)
-                hits = np.flatnonzero(known[_slots(seeds)])
-                if not len(hits):
+                runs = [seed_hashes(words, n) for n in lengths]
+                marks = [np.flatnonzero(known[_slots(seeds)]) for seeds in runs]
+                if not any(map(len, marks)):
                     continue
-                for near in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
-                    part = words[max(0, near[0] - longest):near[-1] + SEED_WORDS + longest]
-                    rows.append((doc_id, b" ".join(part), np.unique(seeds[near])))
-            ids, parts, found = zip(*rows, strict=True) if rows else ((), (), ())
+                hits = np.concatenate(marks)
+                order = np.argsort(hits, kind="stable")
+                hits, seeds = hits[order], np.concatenate([r[m] for r, m in zip(runs, marks, strict=True)])[order]
+                cuts = np.flatnonzero(np.diff(hits) > longest) + 1
+                for near, found in zip(np.split(hits, cuts), np.split(seeds, cuts), strict=True):
+                    part = words[max(0, near[0] - longest):near[-1] + lengths[-1] + longest]
+                    rows.append((doc_id, b" ".join(part), np.unique(found)))
+            ids, parts, met = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(ids, batch.column(0).type), pa.array(parts, pa.binary()),
-                                              pa.array(found, pa.list_(pa.int64()))], ["doc_id", "passage", "seeds"])
+                                              pa.array(met, pa.list_(pa.int64()))], ["doc_id", "passage", "seeds"])
 
     scanned = docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, passage binary, seeds array<long>")
     passages = stored(scanned.withColumn("passage_key", F.xxhash64("passage")), "passages")
