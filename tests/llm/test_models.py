@@ -41,3 +41,16 @@ def test_notices_are_found_and_mentions_are_not(documents, odd_rows):
     found = {(r.doc_id, r.family) for r in find_licences(documents(rows)).collect()}
     assert found == {(100, "mit"), (101, "apache"), (105, "mit"), (105, "apache"), (106, "mit"), (108, "bsd")}
     assert find_licences(documents([])).count() == 0
+
+
+def test_every_notice_has_a_family_or_is_unknown(documents):
+    lines = {"All rights reserved.": "all-rights-reserved", "Copyright 2024 Some Company. All rights reserved.": "all-rights-reserved",
+             "This file is licensed under the Mozilla Public License, version 2.0.": "mozilla", "Released under the Eclipse Public License 2.0": "eclipse",
+             "This package is released under the ISC license.": "isc", "This code is released under the Unlicense.": "unlicense",
+             "Licensed under the LGPL, version 3.": "lgpl", "Licensed under the AGPL, version 3 or later.": "agpl", "This data is released under CC0 1.0.": "cc0",
+             "This work is licensed under the GNU General Public License, version 2.": "gpl", "Licensed under CC BY-NC 3.0.": "cc",
+             "Licensed under the Artistic License 2.0.": "unknown", "Released under the Boost Software License.": "unknown",
+             "SPDX-License-Identifier: PostgreSQL": "unknown", "Copyright (c) 2023 John Smith": "unknown",
+             "My sister got her driving licence in June.": None, "The rooms were reserved by phone.": None}
+    found = {r.doc_id: r.family for r in find_licences(documents([(i, f"Some text.\n{line}\nMore.") for i, line in enumerate(lines)])).collect()}
+    assert {line: found.get(i) for i, line in enumerate(lines)} == lines

@@ -1,10 +1,11 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed against templates.
 
-Sparse word n-grams feed a logistic regression over licence families and an unknown class.
-A predicted family counts only if the paragraph also has one of its telling words (its name,
-or a word of a licence text that doesn't name itself) and shares enough words with one of its
-templates. So paragraphs without a telling word are left out before the model without
-changing any result.
+Sparse word n-grams feed a logistic regression over licence families, notices of other
+licences, and sentences that grant nothing. A predicted family counts only if the paragraph
+also has one of its telling words (its name, or a word of a licence text that doesn't name
+itself) and shares enough words with one of its templates. Other paragraphs that speak of a
+licence or of copyright are notices of an unknown licence, unless the classifier takes them
+for a mere mention. Paragraphs with neither kind of word are left out before the model.
 """
 
 from __future__ import annotations
@@ -36,20 +37,48 @@ TEMPLATES = {
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
            "Text is available under the Creative Commons Attribution-ShareAlike License.", "SPDX-License-Identifier: CC-BY-4.0"],
+    "cc0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal.",
+            "SPDX-License-Identifier: CC0-1.0"],
+    "lgpl": ["Licensed under the LGPL, version 2.1 or later.", "This library is licensed under the GNU Lesser General Public License, version 3.",
+             "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+             "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "agpl": ["Licensed under the AGPL, version 3.", "This work is licensed under the GNU Affero General Public License, version 3.",
+             "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+             "SPDX-License-Identifier: AGPL-3.0-only"],
+    "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0.",
+                "Released under the MPL 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "eclipse": ["This program is made available under the terms of the Eclipse Public License 2.0.", "Licensed under the Eclipse Public License.",
+                "Released under the EPL 2.0.", "SPDX-License-Identifier: EPL-2.0"],
+    "isc": ["Released under the ISC License.", "Licensed under the terms of the ISC licence.", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "unlicense": ["Released under the Unlicense.", "This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
+    "all-rights-reserved": ["All rights reserved.", "Copyright 2020 by the authors. All rights reserved.", "Alle Rechte vorbehalten.",
+                            "Todos los derechos reservados.", "Tous droits réservés."],
 }
 #: Telling words; a notice holds one of its family's.
-NAMES = {"apache": ["apache"], "mit": ["mit", "hereby"], "gpl": ["gpl", "gnu"], "bsd": ["bsd", "redistribution"], "cc": ["cc", "creative"]}
+NAMES = {"apache": ["apache"], "mit": ["mit", "hereby"], "gpl": ["gpl", "gnu"], "bsd": ["bsd", "redistribution"], "cc": ["cc", "creative"],
+         "cc0": ["cc0"], "lgpl": ["lgpl", "lesser"], "agpl": ["agpl", "affero"], "mozilla": ["mozilla", "mpl"], "eclipse": ["eclipse", "epl"],
+         "isc": ["isc", "fee"], "unlicense": ["unlicense", "unencumbered"], "all-rights-reserved": ["reserved", "vorbehalten", "reservados", "réservés"]}
+#: Notices of licences without a family of their own; the names are examples.
+UNLISTED = ["Licensed under the Acme Public License, version 1.1.", "Released under the Example License.", "This work is distributed under the terms of its own licence.",
+            "SPDX-License-Identifier: Zlib", "SPDX-License-Identifier: BSL-1.0", "Copyright (c) 2021 Jane Doe", "Copyright 2019 The Example Authors.",
+            "Use of this file is subject to the licence agreement.", "See the file LICENSE for the terms of use.", "Veröffentlicht unter der Beispiel-Lizenz."]
 #: Sentences that name a family or speak of licences without granting one.
 OTHERS = ["The Apache helicopter landed near the river.", "She studied physics at MIT and later taught there.",
           "Mit dem Zug fahren wir nach Berlin.", "The gnu is a large antelope of the plains.", "Please send the letter in cc to the office.",
           "Creative people often work at night.", "He lost his driving licence last year.", "The committee released the report under pressure.",
           "BSD was written at a university.", "The licence fee pays for public radio.", "Er kommt mit der neuen Version.", "GNU stands for a recursive name.",
           "The parties hereby agree to the terms of this contract.", "Permission is hereby refused to any person without a ticket.",
-          "The redistribution of land was permitted under certain conditions.", "Redistribution of wealth is a matter of politics."]
-UNKNOWN = "unknown"
+          "The redistribution of land was permitted under certain conditions.", "Redistribution of wealth is a matter of politics.",
+          "She renewed her fishing licence in spring.", "You need a licence to drive a lorry.", "The pub lost its licence to sell beer.",
+          "Copyright law differs between countries.", "The judge spoke about copyright for an hour.", "The table was reserved for two.",
+          "They watched the eclipse from the hill.", "The lesser evil won.", "The fee was too high for most people."]
+MENTION, UNKNOWN = "mention", "unknown"
 FEATURES = 1 << 12
 LEAST_PROBABILITY, LEAST_SHARED = 0.5, 0.5
 _NAMED = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(n for names in NAMES.values() for n in names) + r")(?![\p{L}\p{N}])"
+#: What a notice of any licence speaks of.
+_GENERAL = r"(?i)licen[sc]|lizenz|copyright|©|\bspdx\b|rights reserved"
 
 
 def _words(column: str):
@@ -57,9 +86,9 @@ def _words(column: str):
 
 
 def train(spark: SparkSession) -> PipelineModel:
-    """Fit the classifier on the templates, parts of them, and sentences without a licence."""
+    """Fit the classifier on the templates, notices of other licences, and sentences without a licence."""
     rows = [(text, float(i + 1)) for i, family in enumerate(TEMPLATES) for text in TEMPLATES[family]]
-    rows += [(text, 0.0) for text in OTHERS]
+    rows += [(text, 0.0) for text in OTHERS] + [(text, float(len(TEMPLATES) + 1)) for text in UNLISTED]
     texts = spark.createDataFrame(rows, "paragraph string, label double").withColumn("words", _words("paragraph"))
     steps = [NGram(n=2, inputCol="words", outputCol="pairs"),
              HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="word_counts"),
@@ -72,24 +101,33 @@ def train(spark: SparkSession) -> PipelineModel:
 def find_licences(docs: DataFrame) -> DataFrame:
     """``doc_id, family, notices, probability`` for each licence family granted in a document.
 
-    Paragraphs are lines. ``notices`` counts them, ``probability`` is the surest one's. A null
-    text has no notices; rows with the same ``doc_id`` are counted together.
+    Paragraphs are lines. ``notices`` counts them, ``probability`` is the surest one's. Notices
+    that fit no family have the family ``unknown``, and the probability that they are more than a
+    mention. A null text has no notices; rows with the same ``doc_id`` are counted together.
     """
-    lines = (docs.select("doc_id", "text").where(F.col("text").rlike(_NAMED))
-             .select("doc_id", F.explode(F.split("text", r"\n")).alias("paragraph")).where(F.col("paragraph").rlike(_NAMED)))
+    def speaks(column: str):
+        return F.col(column).rlike(_NAMED) | F.col(column).rlike(_GENERAL)
+
+    lines = (docs.select("doc_id", "text").where(speaks("text"))
+             .select("doc_id", F.explode(F.split("text", r"\n")).alias("paragraph")).where(speaks("paragraph")))
     judged = train(docs.sparkSession).transform(lines.withColumn("words", _words("paragraph")))
-    families = [UNKNOWN, *TEMPLATES]
+    families = [MENTION, *TEMPLATES, UNKNOWN]
+    chances = vector_to_array("probability")
     judged = judged.select("doc_id", "words", F.array(*map(F.lit, families))[F.col("prediction").cast("int")].alias("family"),
-                           F.array_max(vector_to_array("probability")).alias("probability"))
+                           F.array_max(chances).alias("probability"), (1 - chances[0]).alias("granted"),
+                           F.col("paragraph").rlike(_GENERAL).alias("general"))
 
     def shares(family: str):
         known = [F.array_distinct(_words_of(text)) for text in TEMPLATES[family]]
         shared = F.greatest(*(F.size(F.array_intersect("words", k)) / F.size(k) for k in known))
         return (F.col("family") == family) & (shared >= LEAST_SHARED) & F.arrays_overlap("words", F.array(*map(F.lit, NAMES[family])))
 
-    confirmed = reduce(lambda a, b: a | b, map(shares, TEMPLATES))
-    return (judged.where((F.col("probability") >= LEAST_PROBABILITY) & confirmed).groupBy("doc_id", "family")
-            .agg(F.count(F.lit(1)).alias("notices"), F.max("probability").alias("probability")))
+    confirmed = (F.col("probability") >= LEAST_PROBABILITY) & reduce(lambda a, b: a | b, map(shares, TEMPLATES))
+    unknown = F.col("general") & (F.col("granted") >= LEAST_PROBABILITY)
+    notices = judged.withColumn("confirmed", confirmed).where(F.col("confirmed") | unknown).select(
+        "doc_id", F.when(F.col("confirmed"), F.col("family")).otherwise(UNKNOWN).alias("family"),
+        F.when(F.col("confirmed"), F.col("probability")).otherwise(F.col("granted")).alias("probability"))
+    return notices.groupBy("doc_id", "family").agg(F.count(F.lit(1)).alias("notices"), F.max("probability").alias("probability"))
 
 
 def _words_of(text: str):
