@@ -78,3 +78,11 @@ def test_weak_parts_need_a_partner(documents):
     kinds = {r.doc_id: [s.kind for s in r.spans] for r in find_secrets(documents(rows)).collect()}
     assert kinds == {1: ["user", "random"], 2: [], 3: [], 4: [], 5: ["endpoint", "user", "random"]}
     assert find_secrets(documents([])).count() == 0
+
+
+def test_scope_is_measured_between_the_parts(documents):
+    token = "token=" + "eyJhbGciOi" * 80  # made up
+    rows = [(1, f"{token}\nuser: bob"), (2, f"user: bob\n{token}"), (3, token + " x" * 150 + " user: bob"), (4, token + " x" * 250 + " user: bob"),
+            (5, f"user: bob {token} https://db.example")]
+    kinds = {r.doc_id: [s.kind for s in r.spans] for r in find_secrets(documents(rows)).collect()}
+    assert kinds == {1: ["assign", "user"], 2: ["user", "assign"], 3: ["assign", "user"], 4: ["assign"], 5: ["user", "assign", "endpoint"]}

@@ -3,7 +3,7 @@
 A credential has up to three parts: who (access identifier), proof (secret) and where
 (endpoint). Some parts are telling by themselves. Others, such as a user name or 40 random
 characters, mean little alone and are reported only where a complementary part lies within
-the same scope. The parts of all documents are joined by a window over their places, so the
+the same scope. The parts of all documents are joined by windows over their places, so the
 work grows with the parts and not with their pairs.
 """
 
@@ -28,7 +28,7 @@ PATTERNS = {
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret", "user": "identifier", "random": "secret", "endpoint": "endpoint"}
 #: Kinds that are reported without a partner.
 STRONG = ("assign", "access", "hex")
-#: Characters between the starts of two parts of one credential, at most.
+#: Characters between two parts of one credential, at most; those of parts in between don't count.
 SCOPE_CHARS = 400
 LEAST_VALUE, LEAST_ACCESS = 12, 18
 
@@ -58,7 +58,12 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     found = with_matches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), PATTERNS)
     parts = [_parts(kind, rank) for rank, kind in enumerate(PATTERNS)]
     rows = found.select("doc_id", "text_hash", F.posexplode_outer(F.concat(*parts)).alias("nth", "part")).select("doc_id", "text_hash", "nth", "part.*")
-    scope = Window.partitionBy("doc_id", "text_hash").orderBy("start").rangeBetween(-scope_chars, scope_chars)
+    # places on a scale where parts have no length, so that a long secret doesn't use up the scope
+    text = Window.partitionBy("doc_id", "text_hash")
+    earlier = text.orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_gap", F.greatest(F.col("start") - F.coalesce(F.max("end").over(earlier), F.lit(0)), F.lit(0)))
+    rows = rows.withColumn("_place", F.sum("_gap").over(text.orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, 0)))
+    scope = text.orderBy("_place").rangeBetween(-scope_chars, scope_chars)
     near = {role: F.coalesce(F.max((F.col("role") == role).cast("int")).over(scope), F.lit(0)) for role in ("identifier", "secret", "endpoint")}
     rows = rows.withColumns({f"_{role}": seen for role, seen in near.items()})
     partners = F.array_compact(F.array(*(F.when((F.col(f"_{role}") == 1) & (F.col("role") != role), F.lit(role)) for role in near)))
