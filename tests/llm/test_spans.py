@@ -86,3 +86,12 @@ def test_scope_is_measured_between_the_parts(documents):
             (5, f"user: bob {token} https://db.example")]
     kinds = {r.doc_id: [s.kind for s in r.spans] for r in find_secrets(documents(rows)).collect()}
     assert kinds == {1: ["assign", "user"], 2: ["user", "assign"], 3: ["assign", "user"], 4: ["assign"], 5: ["user", "assign", "endpoint"]}
+
+
+def test_account_numbers_end_where_their_country_says(documents):
+    # published examples of the format, not real accounts
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "GB82WEST12345698765432"]
+    rows = [(i, f"iban {n} BIC CAIXESBB") for i, n in enumerate(numbers)] + [(10, "iban " + " ".join(numbers))]
+    spans = {r.doc_id: [s for s in r.spans.split(",") if s.startswith("iban")] for r in personal_data_report(documents(rows)).collect()}
+    assert all(spans[i] == [f"iban:5:{5 + len(n)}"] for i, n in enumerate(numbers))
+    assert len(spans[10]) == len(numbers)

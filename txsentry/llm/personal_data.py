@@ -11,6 +11,27 @@ from pyspark.sql import functions as F
 from txsentry.llm.spans import as_text, with_matches
 
 LOCAL = "A-Za-z0-9._%+-"
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Account numbers in groups of four, as long as their country's are, so that a next word stays out."""
+    def groups(length: int) -> str:
+        whole, rest = divmod(length - 4, 4)
+        return rf"[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{whole}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = "|".join(f"(?:{names.replace(' ', '|')}){groups(length)}" for length, names in IBAN_LENGTHS.items())
+    listed = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})(?![A-Za-z0-9])"
+
+
 #: Pattern of each kind and a literal that all its matches hold. The look-behinds only keep a
 #: failed match from being tried again inside the same run of characters; \G lets a match
 #: start where the last one ended.
@@ -19,7 +40,7 @@ PATTERNS = {
     "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "."),
     "card": (r"[0-9](?:[\x20-]?[0-9])++", None),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", None),
+    "iban": (_iban(), None),
     # one of several numbers in a row, which the card pattern takes for a single long one
     "solid_card": (r"(?<![0-9])(?:(?<=[0-9][\x20-])[0-9]{13,19}|[0-9]{13,19}(?=[\x20-][0-9]))(?![0-9])", None),
     "national_id": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-"),
