@@ -2,88 +2,115 @@
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from txsentry.llm.units import joined, split_units
+
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 #: The vocabulary's own end-of-text id, which no text has when special tokens are read as text.
 FLAT_END_ID = 50256
-#: Words kept per Python worker, about 100 bytes each.
-CACHED_WORDS = 1_000_000
-#: Latin letters, then closing marks: two units that the tokenizer never joins.
-PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]*)")
+#: Units kept per Python worker, about 200 bytes each, and the longest one that is kept.
+CACHED_UNITS, CACHED_BYTES = 1_000_000, 64
+#: Text encoded at a time. Larger parts repeat more of their words.
+SLICE_BYTES = 16 << 20
+#: Latin letters, with or without a space before them: a tokenizer looks at them as one word.
+WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+#: A text in which tokenizers that join characters across units give other ids than unit by unit.
+PROBE = "It's 3.14, we'LL see... (naïve!)\nÉté  x\n\n y.\tz, end.\nNext:a中　b \n"
 
 
-def vocabulary_path(path: str | None = None) -> str:
-    """``path``, or the default vocabulary in the folder that TOKENIZER_DIR names."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(path: str | None = None, name: str = VOCABULARY) -> str:
+    """``path``, or the vocabulary ``name`` in the folder that TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does, looking up words that it met before.
+    """Encodes texts as the tokenizer does, looking up units that it met before.
 
-    A byte-level tokenizer never joins a space to the character before it, so where a
-    space follows a word the text can be cut, and equal pieces have equal ids. Texts in
-    which a space follows other white space, and all texts of other kinds of tokenizers,
-    are encoded as a whole.
+    A tokenizer that doesn't work word by word encodes every text as a whole.
     """
 
     def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
-        rules = json.loads(self.tokenizer.to_str())
-        split = rules["pre_tokenizer"] or {}
-        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
-                        and not rules["normalizer"] and not rules["post_processor"])
-        spell = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self.space = spell(" ")[0][0]
-        self.letters = {ord(c): spell(c)[0][0] for c in map(chr, range(0xC0, 0x250)) if c.isalpha()}
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[bytes, bytes] = {}
+        split, clean = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
+        read = [w for w, _ in split.pre_tokenize_str(clean.normalize_str(" A") if clean else " A")] if split else []
+        alphabet = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): alphabet(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+        space = alphabet(" ")[0][0]
+        # how the tokenizer spells a word to its model: with the space before it or without, in lower case or not
+        self.by_unit = read in ([f"{space}A"], ["A"], ["a"])
+        self.space, self.lower = (space if read == [f"{space}A"] else ""), read == ["a"]
+        if self.by_unit:
+            whole = self._whole([PROBE])[0]
+            self.by_unit = self.encode(pa.array([PROBE]))[1].tobytes() == whole
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Store the ids of each word with a space before it; None where it must not be cut off."""
-        plain, tokenize, other = PLAIN.fullmatch, self.tokenizer.model.tokenize, []
-        for word in words:
-            if parts := plain(word):
-                tokens = tokenize(self.space + parts[1].translate(self.letters))
-                if parts[2]:
-                    tokens += tokenize(parts[2])
-                self.known[word] = array("I", [t.id for t in tokens]).tobytes()
-            elif not word or word[-1].isspace():
-                self.known[word] = None
+    def _learn(self, units: list[bytes]) -> list[bytes]:
+        """Each unit's ids."""
+        word, tokenize, found, others = WORD.fullmatch, self.tokenizer.model.tokenize, [], []
+        for text in map(bytes.decode, units):
+            if parts := word(text):
+                space, letters = parts.groups()
+                if self.lower:
+                    letters = letters.lower()
+                if not letters.isascii():
+                    letters = letters.translate(self.spelling)
+                found.append(array("I", [t.id for t in tokenize(self.space + letters if space else letters)]).tobytes())
             else:
-                other.append(word)
-        self.known.update(zip(other, self._whole([f" {word}" for word in other]), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return self._whole(texts)
-        pieces = [text.split(" ") for text in texts]
-        new = set().union(*(p[1:] for p in pieces)).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
+                others.append((len(found), text))
+                found.append(b"")
+        for (i, _), ids in zip(others, self._whole([text for _, text in others]), strict=True):
+            found[i] = ids
+        return found
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids start and the last one's end.
+
+        A null text is empty. ``end_id``, if given, is put after each text.
+        """
+        end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        if not self.by_unit:
+            ids = [x + end for x in self._whole([t or "" for t in texts.to_pylist()])]
+            return np.cumsum([0, *map(len, ids)]) // 4, np.frombuffer(b"".join(ids), "<u4")
+        firsts, units = split_units(texts)
+        distinct = units.dictionary.to_pylist()
+        if len(self.known) > CACHED_UNITS:
             self.known.clear()
-            new = set().union(*(p[1:] for p in pieces))
-        self._learn(new)
-        get, firsts = self.known.__getitem__, self._whole([p[0] for p in pieces])
-        out = []
-        for text, first, words in zip(texts, firsts, pieces, strict=True):
-            ids = [*map(get, words[1:])]
-            cut = None not in ids and not words[0][-1:].isspace()
-            out.append(first + b"".join(ids) if cut else self._whole([text])[0])
-        return out
+        parts = [*map(self.known.get, distinct)]
+        unknown = [i for i, ids in enumerate(parts) if ids is None]
+        for i, ids in zip(unknown, self._learn([distinct[i] for i in unknown]), strict=True):
+            parts[i] = ids
+            if len(distinct[i]) <= CACHED_BYTES:
+                self.known[distinct[i]] = ids
+        codes = np.insert(units.indices.to_numpy(), firsts[1:], len(parts))
+        values, starts = joined([*parts, end], codes)
+        return starts[firsts + np.arange(len(firsts))] // 4, values.view("<u4")
+
+
+def slices(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of up to SLICE_BYTES of the strings in column number ``texts``, a row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy().astype("i8")
+    part, at = np.cumsum(sizes) // SLICE_BYTES, 0
+    for end in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]:
+        if end > at:
+            yield batch.slice(at, end - at)
+        at = end
 
 
 @lru_cache(maxsize=2)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,29 +22,25 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txsentry.llm.encoding import END_ID, FLAT_END_ID, encoder
+from txsentry.llm.encoding import END_ID, FLAT_END_ID, encoder, slices
 from txsentry.llm.storage import stored
 
-#: Texts encoded at a time; a batch's ids fit in memory beside them.
-TEXTS = 256
 STRIPE_BYTES = 64 << 20
 BLOCK_BYTES = 8 << 20
 
 
 def _encoded(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``doc_id, tokens``: ids of each whole text and the end id, in the order of the rows."""
+    """``doc_id, row, tokens``: ids of each whole text and the end id; ``row`` counts the rows of a partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part = batch.slice(at, TEXTS)
-                ids = [x + end for x in encode([t or "" for t in part.column(1).to_pylist()])]
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype="i4")
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))], ["doc_id", "tokens"])
+        encode, row = encoder(vocabulary).encode, 0
+        for part in chain.from_iterable(slices(b, 1) for b in batches):
+            ends, ids = encode(part.column(1), end_id)
+            rows = pa.array(np.arange(row, row := row + len(part)))
+            yield pa.RecordBatch.from_arrays([part.column(0), rows, pa.ListArray.from_arrays(ends.astype("i4"), ids.view("<i4"))],
+                                             ["doc_id", "row", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, tokens array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, row long, tokens array<int>")
 
 
 def write_orc(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
@@ -58,6 +55,15 @@ def write_orc(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID)
      .option("orc.row.index.stride", 1000).option("orc.bloom.filter.columns", "doc_id").orc(path))
 
 
+def read_tokens(spark: SparkSession, path: str, doc_ids: list) -> DataFrame:
+    """``doc_id, tokens`` of the named documents in ORC token files.
+
+    The ids reach the reader, which passes over all stripes and row groups whose ranges or
+    Bloom filters exclude them.
+    """
+    return spark.read.orc(path).where(F.col("doc_id").isin(doc_ids)).select("doc_id", "tokens")
+
+
 def read_orc_index(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document in ORC token files.
 
@@ -66,22 +72,22 @@ def read_orc_index(spark: SparkSession, path: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
+            lists = batch.column(3)
             ids, ends = np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), "<i4"), lists.offsets.to_numpy()
             view = memoryview(ids).cast("B")
             sums = [zlib.crc32(view[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(ends).astype("i8")), pa.array(sums, pa.int64())],
-                ["doc_id", "file", "n_tokens", "ids_crc32"])
+                [*batch.columns[:3], pa.array(np.diff(ends).astype("i8")), pa.array(sums, pa.int64())],
+                ["doc_id", "row", "file", "n_tokens", "ids_crc32"])
 
     table = spark.read.orc(path)
     kind = table.schema["doc_id"].dataType.simpleString()
-    rows = stored(table.select("doc_id", F.col("_metadata.file_name").alias("file"), "tokens")
-                  .mapInArrow(run, f"doc_id {kind}, file string, n_tokens long, ids_crc32 long"), "token-index")
+    rows = stored(table.select("doc_id", "row", F.col("_metadata.file_name").alias("file"), "tokens")
+                  .mapInArrow(run, f"doc_id {kind}, row long, file string, n_tokens long, ids_crc32 long"), "token-index")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("of_file"))
     earlier = F.sum("of_file").over(Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(earlier, F.lit(0)).alias("before"))  # names follow the order of ids
-    within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1))
     return (rows.withColumn("within", F.coalesce(within, F.lit(0))).join(files, "file")
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))
 
@@ -97,15 +103,14 @@ def write_flat(docs: DataFrame, path: str, vocabulary: str, end_id: int = FLAT_E
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary, special_as_text=True).encode
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                texts = [t or "" for t in batch.column(0).slice(at, TEXTS).to_pylist()]
-                ids = [np.frombuffer(x, "<u4") for x in encode(texts)]
-                if any(x.size and x.max() > 0xFFFF for x in ids):
-                    raise ValueError("flat files hold ids up to 65535")
-                if any((x == end_id).any() for x in ids):
-                    raise ValueError(f"id {end_id} occurs in a text and can't mark the end of documents")
-                yield pa.RecordBatch.from_arrays([pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary())], ["ids"])
+        for part in chain.from_iterable(slices(b, 0) for b in batches):
+            ends, ids = encode(part.column(0))
+            if ids.size and ids.max() > 0xFFFF:
+                raise ValueError("flat files hold ids up to 65535")
+            if (ids == end_id).any():
+                raise ValueError(f"id {end_id} occurs in a text and can't mark the end of documents")
+            buffers = [None, pa.py_buffer((2 * ends).astype("i4")), pa.py_buffer(ids.astype("<u2"))]
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(part), buffers)], ["ids"])
 
     end = end_id.to_bytes(2, "little").decode("latin-1")
     (docs.select("text").mapInArrow(run, "ids binary").select(F.col("ids").cast("string"))
