@@ -14,14 +14,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from txsentry.llm.units import joined, split_units
+from txsentry.llm.units import UnitCache
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 #: The vocabulary's own end-of-text id, which no text has when special tokens are read as text.
 FLAT_END_ID = 50256
-#: Units kept per Python worker, about 200 bytes each, and the longest one that is kept.
-CACHED_UNITS, CACHED_BYTES = 1_000_000, 64
 #: Text encoded at a time. Larger parts repeat more of their words.
 SLICE_BYTES = 16 << 20
 #: Latin letters, with or without a space before them: a tokenizer looks at them as one word.
@@ -35,17 +33,17 @@ def vocabulary_path(path: str | None = None, name: str = VOCABULARY) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
+class Encoder(UnitCache):
     """Encodes texts as the tokenizer does, looking up units that it met before.
 
     A tokenizer that doesn't work word by word encodes every text as a whole.
     """
 
     def __init__(self, path: str, special_as_text: bool = False):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
-        self.known: dict[bytes, bytes] = {}
         split, clean = self.tokenizer.pre_tokenizer, self.tokenizer.normalizer
         read = [w for w, _ in split.pre_tokenize_str(clean.normalize_str(" A") if clean else " A")] if split else []
         alphabet = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -61,7 +59,7 @@ class Encoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, units: list[bytes]) -> list[bytes]:
+    def learn(self, units: list[bytes]) -> list[bytes]:
         """Each unit's ids."""
         word, tokenize, found, others = WORD.fullmatch, self.tokenizer.model.tokenize, [], []
         for text in map(bytes.decode, units):
@@ -88,19 +86,8 @@ class Encoder:
         if not self.by_unit:
             ids = [x + end for x in self._whole([t or "" for t in texts.to_pylist()])]
             return np.cumsum([0, *map(len, ids)]) // 4, np.frombuffer(b"".join(ids), "<u4")
-        firsts, units = split_units(texts)
-        distinct = units.dictionary.to_pylist()
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        parts = [*map(self.known.get, distinct)]
-        unknown = [i for i, ids in enumerate(parts) if ids is None]
-        for i, ids in zip(unknown, self._learn([distinct[i] for i in unknown]), strict=True):
-            parts[i] = ids
-            if len(distinct[i]) <= CACHED_BYTES:
-                self.known[distinct[i]] = ids
-        codes = np.insert(units.indices.to_numpy(), firsts[1:], len(parts))
-        values, starts = joined([*parts, end], codes)
-        return starts[firsts + np.arange(len(firsts))] // 4, values.view("<u4")
+        ends, values = self.look_up(texts, end)
+        return ends // 4, values.view("<u4")
 
 
 def slices(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:

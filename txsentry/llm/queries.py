@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsentry.llm import contamination, language, licences, mixing, personal_data, quality, secrets, simhash, token_files
+from txsentry.llm import alignment, contamination, language, licences, manifest, mixing, packing, personal_data, quality, secrets, simhash, token_files
 from txsentry.llm.encoding import vocabulary_path
-from txsentry.llm.storage import fresh_path
+from txsentry.llm.storage import fresh_path, stored
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -70,3 +70,23 @@ def document_licences(spark: SparkSession, location: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Documents that hold copies of benchmark items."""
     return contamination.find_leaks(table(spark, location, "documents"), table(spark, location, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, location: str, vocabulary: str | None = None) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 4096 tokens."""
+    pieces = stored(packing.token_pieces(table(spark, location, "documents"), vocabulary_path(vocabulary, packing.VOCABULARY)), "token-pieces")
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def dataset_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which every seventh ``n_chars`` is one too high."""
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    changed = {"n_chars": F.col("n_chars") + F.when(tampered, 1).otherwise(0)}
+    proved = manifest.manifest(table(spark, location, "documents"), changed)
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def tokenizer_alignment(spark: SparkSession, location: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common the links between them are."""
+    return alignment.align_tokens(table(spark, location, "documents"), vocabulary_path(first), vocabulary_path(second, alignment.SECOND))

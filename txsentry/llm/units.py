@@ -11,6 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+CACHED_UNITS = 1_000_000
+#: The longest unit that is kept.
+CACHED_BYTES = 64
+
 _SOLID, _LETTER, _MARK, _STARTS = 1, 2, 4, 8
 _KIND = np.zeros(256, "u1")
 _KIND[33:127] = _SOLID | _STARTS
@@ -43,8 +47,40 @@ def split_units(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return np.searchsorted(ends, offsets), units.dictionary_encode()
 
 
-def joined(parts: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def joined(parts: list[bytes] | pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The parts that ``codes`` names, put together: all bytes, and where each part starts and the last one ends."""
-    taken = pa.array(parts, pa.large_binary()).take(pa.array(codes))
+    taken = (parts if isinstance(parts, pa.Array) else pa.array(parts, pa.large_binary())).take(pa.array(codes))
     _, offsets, values = taken.buffers()
     return np.frombuffer(values or b"", "u1"), np.frombuffer(offsets, "i8")[:len(taken) + 1] if len(taken) else np.zeros(1, "i8")
+
+
+class UnitCache:
+    """Works out something for each distinct unit and looks it up from then on.
+
+    Keeps up to CACHED_UNITS units per Python worker, about 200 bytes each.
+    """
+
+    def __init__(self) -> None:
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, units: list[bytes]) -> list[bytes]:
+        """What to keep of each unit."""
+        raise NotImplementedError
+
+    def look_up(self, texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """What is known of all units in a row, as bytes, and where each text's part starts and the last one's ends.
+
+        ``end`` is put after each text.
+        """
+        firsts, units = split_units(texts)
+        distinct = units.dictionary.to_pylist()
+        if len(self.known) > CACHED_UNITS:
+            self.known.clear()
+        parts = [*map(self.known.get, distinct)]
+        unknown = [i for i, part in enumerate(parts) if part is None]
+        for i, part in zip(unknown, self.learn([distinct[i] for i in unknown]), strict=True):
+            parts[i] = part
+            if len(distinct[i]) <= CACHED_BYTES:
+                self.known[distinct[i]] = part
+        values, starts = joined([*parts, end], np.insert(units.indices.to_numpy(), firsts[1:], len(parts)))
+        return starts[firsts + np.arange(len(firsts))], values
