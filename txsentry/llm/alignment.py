@@ -35,6 +35,8 @@ from txsentry.llm.units import UnitCache, joined
 
 SECOND = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Text aligned at a time, which takes about 50 times its size, and units kept for each tokenizer.
+SLICE_BYTES, CACHED_UNITS = 4 << 20, 500_000
 #: Units that can be encoded together, one a line.
 LINE = re.compile(r" ?\S+")
 
@@ -54,7 +56,7 @@ class Spans(UnitCache):
     """
 
     def __init__(self, spelled: list[bytes], line_feed: int):
-        super().__init__()
+        super().__init__(CACHED_UNITS)
         self.spelled, self.sizes, self.line_feed = pa.array(spelled, pa.large_binary()), np.array([*map(len, spelled)]), line_feed
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +183,7 @@ def _aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, written = tokenizers(first, second)
         block = TaskContext.get().partitionId() << 32
-        for part in chain.from_iterable(slices(x, 1) for x in batches):
+        for part in chain.from_iterable(slices(x, 1, SLICE_BYTES) for x in batches):
             facts, links, ends = align_texts(part.column(1), a, b, written)
             listed = pa.array(links).dictionary_encode()
             pairs, n = listed.dictionary, max(1, len(listed.dictionary))

@@ -21,7 +21,7 @@ END_ID = 2
 #: The vocabulary's own end-of-text id, which no text has when special tokens are read as text.
 FLAT_END_ID = 50256
 #: Text encoded at a time. Larger parts repeat more of their words.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Latin letters, with or without a space before them: a tokenizer looks at them as one word.
 WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 #: A text in which tokenizers that join characters across units give other ids than unit by unit.
@@ -90,10 +90,10 @@ class Encoder(UnitCache):
         return ends // 4, values.view("<u4")
 
 
-def slices(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
-    """A batch in parts of up to SLICE_BYTES of the strings in column number ``texts``, a row at least."""
+def slices(batch: pa.RecordBatch, texts: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of up to about ``most`` bytes of the strings in column number ``texts``, a row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy().astype("i8")
-    part, at = np.cumsum(sizes) // SLICE_BYTES, 0
+    part, at = np.cumsum(sizes) // most, 0
     for end in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]:
         if end > at:
             yield batch.slice(at, end - at)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 800_000
 #: The longest unit that is kept.
 CACHED_BYTES = 64
 
@@ -57,11 +57,12 @@ def joined(parts: list[bytes] | pa.Array, codes: np.ndarray) -> tuple[np.ndarray
 class UnitCache:
     """Works out something for each distinct unit and looks it up from then on.
 
-    Keeps up to CACHED_UNITS units per Python worker, about 200 bytes each.
+    Keeps up to ``most`` units per Python worker, about 250 bytes each.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, most: int = CACHED_UNITS) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.most = most
 
     def learn(self, units: list[bytes]) -> list[bytes]:
         """What to keep of each unit."""
@@ -74,7 +75,7 @@ class UnitCache:
         """
         firsts, units = split_units(texts)
         distinct = units.dictionary.to_pylist()
-        if len(self.known) > CACHED_UNITS:
+        if len(self.known) > self.most:
             self.known.clear()
         parts = [*map(self.known.get, distinct)]
         unknown = [i for i, part in enumerate(parts) if part is None]
