@@ -11,7 +11,7 @@ import pytest
 
 from txsentry.session import local_session
 
-TABLES = ["accounts", "logins", "transfers", "transfer_feed", "disputes", "screen_requests"]
+TABLES = ["accounts", "logins", "transfers", "transfer_feed", "transfer_arrivals", "disputes", "screen_requests"]
 
 
 @pytest.fixture(scope="session")

@@ -725,3 +725,56 @@ def mule_accounts(spark: SparkSession, location: str, as_of: datetime = DEFAULT_
 
     t = _tables(spark, location)
     return mules(large_with_time(t.transfers, _period(as_of, time_range)), min_forwarded)
+
+
+# ---------------------------------------------------------------- investigations
+
+def transfer_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every state each transfer has had and when it was known."""
+    from txsentry.operators.history import transfer_history as history
+    return history(*(_raw(spark, location, name) for name in ("transfers", "transfer_arrivals", "transfer_feed")))
+
+
+def stolen_funds_held(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How much confirmed stolen money each receiving account still holds, to freeze the right ones first."""
+    from txsentry.operators.investigations import stolen_funds_held as held
+    return held(_raw(spark, location, "transfers"), _raw(spark, location, "disputes"), as_of)
+
+
+def unfamiliar_login_transfers(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                               time_range: str = "30d") -> DataFrame:
+    """Likely takeovers: large transfers right after a login from an address or device new to the account."""
+    from txsentry.operators.investigations import unfamiliar_login_transfers as unfamiliar
+    t = _tables(spark, location)
+    return unfamiliar(t.transfers, t.logins, _period(as_of, time_range))
+
+
+def new_payee_transfers(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF,
+                        time_range: str = "30d") -> DataFrame:
+    """Likely scam payments: large transfers to receivers the sender never paid before."""
+    from txsentry.operators.investigations import new_payee_transfers as new_payees
+    return new_payees(_raw(spark, location, "transfers"), _period(as_of, time_range))
+
+
+def split_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Smaller transfers of one sender that together reach the large-transfer threshold within 24 hours."""
+    from txsentry.operators.investigations import split_payments as split
+    return split(_raw(spark, location, "transfers"))
+
+
+def shared_contact_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts linked by shared phone numbers or e-mail addresses, to find one person behind several."""
+    from txsentry.operators.investigations import shared_contact_groups as groups
+    return groups(_raw(spark, location, "accounts"))
+
+
+def missed_frauds(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF, time_range: str = "1y") -> DataFrame:
+    """Confirmed frauds that the screen doesn't flag, each with the reason it was missed."""
+    from txsentry.operators.investigations import missed_frauds as missed
+    return missed(_tables(spark, location), _raw(spark, location, "disputes"), _period(as_of, time_range))
+
+
+def fraud_case_files(spark: SparkSession, location: str) -> DataFrame:
+    """One case file per account that received stolen money."""
+    from txsentry.operators.investigations import fraud_case_files as cases
+    return cases(_tables(spark, location), _raw(spark, location, "disputes"))

@@ -53,6 +53,12 @@ TRANSFER_FEED = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+TRANSFER_ARRIVALS = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("recorded_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+])
+
 DISPUTES = T.StructType([
     T.StructField("dispute_id", T.LongType()),
     T.StructField("transaction_id", T.LongType()),
@@ -79,6 +85,7 @@ SCHEMAS = {
     "logins": LOGINS,
     "transfers": TRANSFERS,
     "transfer_feed": TRANSFER_FEED,
+    "transfer_arrivals": TRANSFER_ARRIVALS,
     "disputes": DISPUTES,
     "screen_requests": SCREEN_REQUESTS,
 }
