@@ -4,22 +4,24 @@ import random
 
 import numpy as np
 
-from txsentry.llm.contamination import GAP, MATCH, REPLACED, align, find_leaks, keep_clean
+from txsentry.llm.contamination import GAP, REPLACED, align, find_leaks, keep_clean
 
 
-def plain_score(passage, item):
+def plain_score(passage, item, weights):
     table = [[0.0] * (len(passage) + 1) for _ in range(len(item) + 1)]
-    for i, a in enumerate(item, 1):
+    added = GAP * sum(weights) / max(1, len(weights))
+    for i, (a, w) in enumerate(zip(item, weights, strict=True), 1):
         for j, b in enumerate(passage, 1):
-            table[i][j] = max(0.0, table[i - 1][j - 1] + (MATCH if a == b else REPLACED), table[i - 1][j] + GAP, table[i][j - 1] + GAP)
-    return max(map(max, table)) / max(1, len(item))
+            table[i][j] = max(0.0, table[i - 1][j - 1] + w * (1 if a == b else REPLACED), table[i - 1][j] + GAP * w, table[i][j - 1] + added)
+    return max(map(max, table))
 
 
 def test_alignment_equals_the_plain_table():
     rng = random.Random(5)
     for _ in range(200):
         a, b = ([rng.randrange(4) for _ in range(rng.randrange(12))] for _ in range(2))
-        assert align(np.array(a, "u4"), np.array(b, "u4")) == plain_score(a, b)
+        weights = [rng.choice([0.25, 1.0, 3.0]) for _ in b]
+        assert abs(align(np.array(a, "u4"), np.array(b, "u4"), np.array(weights)) - plain_score(a, b, weights)) < 1e-9
 
 
 def test_copies_are_found_and_clean_documents_stay(spark, documents, odd_rows):
@@ -60,11 +62,47 @@ def test_copies_of_a_passage_that_many_items_share_are_found(spark, documents):
     assert found == {(doc, item) for doc in (1, 2) for item in range(6)}
 
 
+QUESTIONS = ["What is the capital of France", "Who wrote Hamlet", "photosynthesis", "Which river flows through the old town of Prague today", "Yes"]
+
+
 def test_edited_copies_of_short_items_are_found(spark, documents):
-    questions = ["What is the capital of France", "Who wrote Hamlet", "photosynthesis", "Which river flows through the old town of Prague today"]
-    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(QUESTIONS)), "item_id long, text string")
     docs = documents([(1, "Here we ask: what is the main capital of France? Nobody knew."), (2, "They asked who really wrote Hamlet in the end."),
-                      (3, "Plants live by photosynthesis, as we know."), (4, "Say which river flows through the very old town of Prague today."),
+                      (3, "Photosynthesis!"), (4, "Say which river flows through the very old town of Prague today."),
                       (5, "The capital gains of the old firm were small."), (6, "France")])
-    found = {(r.doc_id, r.item_id): round(r.share, 2) for r in find_leaks(docs, benchmark).collect()}
-    assert found == {(1, 0): 0.92, (2, 1): 0.83, (3, 2): 1, (4, 3): 0.95}
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 0), (2, 1), (3, 2), (4, 3)}
+
+
+def test_sentences_that_share_common_words_with_short_items_are_clean(spark, documents):
+    benchmark = spark.createDataFrame(list(enumerate(QUESTIONS)), "item_id long, text string")
+    clean = ["Berlin is the capital of Germany and a large city", "she is the one who wrote the letter", "yes we went home",
+             "Plants live by photosynthesis, as we know."]
+    for texts in (clean, *([text] for text in clean), clean * 50):
+        assert find_leaks(documents(list(enumerate(texts))), benchmark).collect() == []
+
+
+def test_most_edited_copies_are_found(spark, documents):
+    """One word in ten replaced, left out or added, also in a passage that many items share."""
+    rng = random.Random(8)
+
+    def text(n):
+        return [f"t{int(rng.paretovariate(0.3))}" for _ in range(n)]  # some words are very common
+
+    def edit(words):
+        out = []
+        for word in words:
+            kind = rng.choice(["replace", "drop", "add"]) if rng.random() < 0.1 else "keep"
+            out += {"replace": ["other"], "drop": [], "add": [word, "more"], "keep": [word]}[kind]
+        return out
+
+    passage = text(80)
+    items = [text(n) for n in [6, 8, 12, 16, 25, 60] * 15] + [passage + text(10) for _ in range(10)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    copies = [(i, " ".join(text(60) + edit(x) + text(60))) for i, x in enumerate(items)]
+    clean = [(1000 + i, " ".join(text(150))) for i in range(300)]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(copies + clean), benchmark).collect()}
+    long = [i for i, x in enumerate(items) if len(x) >= 12]
+    assert sum((i, i) in found for i in long) >= 0.95 * len(long)
+    assert sum((i, i) in found for i in range(len(items))) >= 0.9 * len(items)
+    assert not [doc for doc, _ in found if doc >= 1000]
