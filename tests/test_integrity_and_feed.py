@@ -149,3 +149,25 @@ def test_large_count_with_and_without_status(spark):
     t2 = Tables(accounts=t.accounts, logins=t.logins, transfers=rows)
     assert system_stats(t2).first().large_transactions == 1
     assert system_stats(t2, posted_only=False).first().large_transactions == 2
+
+
+def test_a_delivery_under_a_given_id_loses_no_transfer(spark, tmp_path):
+    """The feed first brings a transfer without id, and later another one under the id that it was given."""
+    from txsentry.operators.feed import import_transfer_feed
+    from txsentry.sources.schemas import TRANSFER_FEED, TRANSFERS
+
+    def delivery(seq, id, amount):
+        return (seq, id, 1, 2, amount, "transfer", "posted", "2024-12-01 10:00:00", None, None, datetime(2024, 12, 1, 10, seq))
+
+    stored = spark.createDataFrame([(100, 1, 2, Decimal("1.00"), None, "posted", None, None, None)], TRANSFERS)
+    ids = str(tmp_path / "ids")
+    runs = [[delivery(1, None, "10.00"), delivery(2, None, "20.00")]]
+    runs.append(runs[0] + [delivery(3, 101, "30.00"), delivery(4, None, "40.00")])
+    runs.append(runs[1] + [delivery(5, 101, "31.00")])
+    found = []
+    for rows in runs:
+        merged = import_transfer_feed(stored, spark.createDataFrame(rows, TRANSFER_FEED), ids)
+        found.append({str(r.amount): r.id for r in merged.collect()})
+    assert found[0] == {"1.00": 100, "10.00": 101, "20.00": 102}
+    assert found[1] == {"1.00": 100, "20.00": 102, "30.00": 101, "10.00": 103, "40.00": 104}
+    assert found[2] == {"1.00": 100, "20.00": 102, "31.00": 101, "10.00": 103, "40.00": 104}

@@ -17,7 +17,7 @@ from txsentry.operators.reports import recent_transactions
 from txsentry.sources.schemas import SCHEMAS
 from txsentry.sources.sinks import cluster_by_account, export_tsv, partition_by_month
 from txsentry.sources.tables import load_tables, scan_table
-from txsentry.streaming.common import read_stream, run_to_sink
+from txsentry.streaming.common import read_stream, run_batches
 
 
 def test_positions_are_complete_on_many_wide_rows(spark):
@@ -41,7 +41,7 @@ def test_streams_read_tables_stored_as_directories(spark, sf0001, tmp_path):
     stored.repartition(3).write.parquet(str(tmp_path / "in" / "transfers.parquet"))
     for name, folder in (("file", sf0001), ("directory", str(tmp_path / "in"))):
         out = str(tmp_path / name)
-        run_to_sink(read_stream(spark, folder, "transfers"), out, f"{out}-checkpoint")
+        run_batches(read_stream(spark, folder, "transfers"), lambda batch, _: batch.write.mode("append").parquet(out), f"{out}-checkpoint")
         assert spark.read.schema(SCHEMAS["transfers"]).parquet(out).count() == stored.count() > 0
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_stream(spark, str(tmp_path / "in"), "logins")

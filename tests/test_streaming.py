@@ -64,6 +64,17 @@ def test_pairs_and_stats_restart(spark, sf001, arrive, tmp_path):
     assert st.collect() == system_stats(t).collect()
 
 
+def test_pairs_are_complete_whatever_the_order_of_files(spark, sf001, tmp_path):
+    """Tables stored as part files that rows were dealt to by a hash of their id."""
+    t = load_tables(spark, sf001)
+    for name, table in (("transfers", t.transfers), ("logins", t.logins)):
+        table.repartition(4, "id").write.parquet(str(tmp_path / f"{name}.parquet"))
+    pt = SP.streaming_pass_through_alerts(spark, str(tmp_path), str(tmp_path / "pt"))
+    pl = SP.streaming_post_login_alerts(spark, str(tmp_path), str(tmp_path / "pl"))
+    assert sorted(pt.collect()) == sorted(period_pass_through_pairs(t.transfers, None).collect())
+    assert sorted(pl.collect()) == sorted(period_post_login_pairs(t.transfers, t.logins, None).collect())
+
+
 def test_restating_jobs_restart(spark, sf001, arrive, tmp_path):
     t = load_tables(spark, sf001)
     out = str(tmp_path / "out")

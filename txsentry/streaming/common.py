@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 from txsentry.sources.schemas import SCHEMAS
 from txsentry.sources.tables import scan_table
 
-# Rows may arrive this late by event time; state older than this is dropped.
-LATENESS = "30 days"
-
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                 files_per_batch: int = 1) -> DataFrame:
@@ -40,13 +37,6 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
     return stream.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
-def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append") -> None:
-    """Run a streaming query into an exactly-once Parquet file sink until the input is consumed."""
-    q = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-         .outputMode(output_mode).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
 def run_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                 output_mode: str = "append") -> None:
     """Run ``fn(batch, batch_id)`` on every micro-batch until the input is consumed."""

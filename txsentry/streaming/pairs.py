@@ -1,101 +1,85 @@
-"""Continuous evidence pairs and dashboard counts, with Spark's own streaming state.
-
-* pass-through pairs: a stream-stream self-join of large posted transfers on
-  (receiver = sender, 0..120 s later);
-* post-login pairs: logins joined with large posted transfers of the same account
-  0..300 s later;
-  both joins are keyed by account and time slice, so the state of a busy account is
-  spread over many tasks and a row is compared with its own slice only;
-* dashboard counts: distinct ids per table, kept in state, counted in complete mode.
-
-Watermarks of 30 days bound the join and de-duplication state; the Parquet file sink
-with a checkpoint gives each pair exactly once across restarts.
+"""Continuous evidence pairs and dashboard counts.
+
+* pass-through pairs: a large inflow and a large transfer sent by its receiver 0..120 s later;
+* post-login pairs: a login and a large transfer of the same account 0..300 s later;
+* dashboard counts: distinct ids per table, kept in Spark's state, counted in complete mode.
+
+Pairs come from triggers and targets, kept in a history by day. Each micro-batch joins its own
+rows with the history of the days around them, so it doesn't matter in which order files arrive
+or how late a row is. Every batch writes its own version, and replays overwrite it, so a
+restart neither loses nor repeats a pair.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txsentry.config import LOGIN_GAP_S, PASS_THROUGH_GAP_S
 from txsentry.functions.columns import is_large_posted, whole_seconds
-from txsentry.streaming.common import LATENESS, read_stream, run_batches, run_to_sink
-
-#: Seconds of an account's time that meet in one task of a join.
-JOIN_SLICE_S = 3600
-
-PAIR_SCHEMA = "inbound_id BIGINT, outbound_id BIGINT, account_id BIGINT, inbound_time TIMESTAMP, " \
-              "outbound_time TIMESTAMP, gap_seconds BIGINT"
-LOGIN_PAIR_SCHEMA = "login_id BIGINT, transaction_id BIGINT, account_id BIGINT, login_at TIMESTAMP, " \
-                    "transfer_time TIMESTAMP, gap_seconds BIGINT"
-
-
-def large_transfer_stream(transfers: DataFrame) -> DataFrame:
-    """Large posted transfers with a time, once per id, event time ``t`` in whole seconds."""
-    return (transfers.where(is_large_posted() & F.col("created_at").isNotNull())
-            .select("id", "sender_account_id", "receiver_account_id", whole_seconds("created_at").alias("t"))
-            .withWatermark("t", LATENESS)
-            .dropDuplicatesWithinWatermark(["id"]))
-
-
-def _slices(first, gap_s: int):
-    """Each time slice that the ``gap_s`` seconds from ``first`` on touch: one, or two near its end."""
-    start = F.unix_seconds(first)
-    return F.explode(F.array_distinct(F.array(_slice(start), _slice(start + gap_s))))
-
-
-def _slice(seconds):
-    return F.floor(seconds / F.lit(JOIN_SLICE_S)).cast("long")
-
-
-def pass_through_pair_stream(transfers: DataFrame, gap_s: int = PASS_THROUGH_GAP_S) -> DataFrame:
-    large = large_transfer_stream(transfers)
-    inbound = large.select(F.col("id").alias("inbound_id"), F.col("receiver_account_id").alias("in_acct"),
-                           F.col("t").alias("inbound_time"), _slices(F.col("t"), gap_s).alias("in_slice"))
-    outbound = large.select(F.col("id").alias("outbound_id"), F.col("sender_account_id").alias("out_acct"),
-                            F.col("t").alias("outbound_time"), _slice(F.unix_seconds("t")).alias("out_slice"))
-    cond = ((F.col("in_acct") == F.col("out_acct")) & (F.col("in_slice") == F.col("out_slice"))
-            & (F.col("outbound_time") >= F.col("inbound_time"))
-            & (F.col("outbound_time") <= F.col("inbound_time") + F.expr(f"INTERVAL {gap_s} SECONDS")))
-    return inbound.join(outbound, cond, "inner").select(
-        "inbound_id", "outbound_id", F.col("in_acct").alias("account_id"), "inbound_time", "outbound_time",
-        (F.unix_seconds("outbound_time") - F.unix_seconds("inbound_time")).cast("long").alias("gap_seconds"))
-
-
-def post_login_pair_stream(transfers: DataFrame, logins: DataFrame, gap_s: int = LOGIN_GAP_S) -> DataFrame:
-    large = large_transfer_stream(transfers).select(
-        F.col("id").alias("transaction_id"), F.col("sender_account_id").alias("tx_acct"),
-        F.col("t").alias("transfer_time"), _slice(F.unix_seconds("t")).alias("tx_slice"))
-    lg = (logins.where(F.col("login_at").isNotNull())
-          .select(F.col("id").alias("login_id"), F.col("account_id").alias("lg_acct"),
-                  whole_seconds("login_at").alias("login_at"))
-          .withWatermark("login_at", LATENESS)
-          .dropDuplicatesWithinWatermark(["login_id"])
-          .select("*", _slices(F.col("login_at"), gap_s).alias("lg_slice")))
-    cond = ((F.col("lg_acct") == F.col("tx_acct")) & (F.col("lg_slice") == F.col("tx_slice"))
-            & (F.col("transfer_time") >= F.col("login_at"))
-            & (F.col("transfer_time") <= F.col("login_at") + F.expr(f"INTERVAL {gap_s} SECONDS")))
-    return lg.join(large, cond, "inner").select(
-        "login_id", "transaction_id", F.col("lg_acct").alias("account_id"), "login_at", "transfer_time",
-        (F.unix_seconds("transfer_time") - F.unix_seconds("login_at")).cast("long").alias("gap_seconds"))
+from txsentry.operators.temporal import interval_pairs
+from txsentry.streaming.common import read_stream, read_versions, run_batches, write_version
+
+TRIGGER, TARGET = 0, 1
+EVENT_SCHEMA = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("id", T.LongType()),
+                             T.StructField("account_id", T.LongType()), T.StructField("t", T.TimestampType())])
+PAIR_SCHEMA = T.StructType([
+    T.StructField("trigger_id", T.LongType()), T.StructField("target_id", T.LongType()), T.StructField("account_id", T.LongType()),
+    T.StructField("trigger_t", T.TimestampType()), T.StructField("target_t", T.TimestampType()), T.StructField("gap_seconds", T.LongType())])
+
+
+def large_transfer_events(transfers: DataFrame, kind: int, account: str) -> DataFrame:
+    """Large posted transfers with a time, as triggers or targets of one of their accounts."""
+    return transfers.where(is_large_posted() & F.col("created_at").isNotNull()).select(
+        F.lit(kind).alias("kind"), "id", F.col(account).alias("account_id"), whole_seconds("created_at").alias("t"))
+
+
+def run_pairs(events: DataFrame, out: str, gap_s: int) -> DataFrame:
+    """Pair each trigger with the targets of its account up to ``gap_s`` seconds later, as both arrive."""
+    spark = events.sparkSession
+
+    def history(until: int) -> DataFrame:
+        return read_versions(spark, f"{out}/events", EVENT_SCHEMA, by_day=True).where(F.col("batch") <= until)
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return tuple(rows.where(F.col("kind") == kind).select(
+            F.col("id").alias(f"{name}_id"), "account_id", F.col("t").alias(f"{name}_t")) for kind, name in ((TRIGGER, "trigger"), (TARGET, "target")))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch.distinct(), f"{out}/events", batch_id, by_day="t")
+        new = history(batch_id).where(F.col("batch") == batch_id)
+        days = {r.day + timedelta(days=d) for r in new.select("day").distinct().collect() for d in (-1, 0, 1)}
+        near = history(batch_id).where(F.col("day").isin(sorted(days))).select(*EVENT_SCHEMA.names).distinct()
+        triggers, targets = sides(new)
+        all_triggers, all_targets = sides(near)
+        pairs = interval_pairs(triggers, all_targets, gap_s).unionByName(interval_pairs(all_triggers, targets, gap_s))
+        write_version(pairs.select(*PAIR_SCHEMA.names).distinct(), f"{out}/pairs", batch_id)
+
+    run_batches(events, process, f"{out}/_checkpoint")
+    return read_versions(spark, f"{out}/pairs", PAIR_SCHEMA).drop("batch").distinct()
 
 
 def streaming_pass_through_alerts(spark: SparkSession, folder: str, out: str, transfers_glob: str | None = None,
                                   files_per_batch: int = 1) -> DataFrame:
-    """Run the pass-through pair stream into ``out`` and return every pair written so far."""
-    stream = pass_through_pair_stream(read_stream(spark, folder, "transfers", transfers_glob, files_per_batch))
-    run_to_sink(stream, f"{out}/pairs", f"{out}/_checkpoint")
-    return spark.read.schema(PAIR_SCHEMA).parquet(f"{out}/pairs")
+    """Run the pass-through pairs into ``out`` and return every pair found so far."""
+    transfers = read_stream(spark, folder, "transfers", transfers_glob, files_per_batch)
+    events = large_transfer_events(transfers, TRIGGER, "receiver_account_id").unionByName(
+        large_transfer_events(transfers, TARGET, "sender_account_id"))
+    return run_pairs(events, out, PASS_THROUGH_GAP_S).toDF(
+        "inbound_id", "outbound_id", "account_id", "inbound_time", "outbound_time", "gap_seconds")
 
 
 def streaming_post_login_alerts(spark: SparkSession, folder: str, out: str, transfers_glob: str | None = None,
                                 logins_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Run the post-login pair stream into ``out`` and return every pair written so far."""
-    stream = post_login_pair_stream(read_stream(spark, folder, "transfers", transfers_glob, files_per_batch),
-                                    read_stream(spark, folder, "logins", logins_glob, files_per_batch))
-    run_to_sink(stream, f"{out}/pairs", f"{out}/_checkpoint")
-    return spark.read.schema(LOGIN_PAIR_SCHEMA).parquet(f"{out}/pairs")
+    """Run the post-login pairs into ``out`` and return every pair found so far."""
+    logins = read_stream(spark, folder, "logins", logins_glob, files_per_batch).where("login_at is not null").select(
+        F.lit(TRIGGER).alias("kind"), "id", "account_id", whole_seconds("login_at").alias("t"))
+    transfers = read_stream(spark, folder, "transfers", transfers_glob, files_per_batch)
+    return run_pairs(logins.unionByName(large_transfer_events(transfers, TARGET, "sender_account_id")), out, LOGIN_GAP_S).toDF(
+        "login_id", "transaction_id", "account_id", "login_at", "transfer_time", "gap_seconds")
 
 
 STAT_NAMES = ["total_accounts", "total_logins", "total_transactions", "large_transactions"]
