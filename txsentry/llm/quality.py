@@ -2,7 +2,8 @@
 
 The second rule fits a minimum-covariance-determinant (MCD) estimate of location and
 scatter for each language and source, and rejects documents whose transformed statistics
-lie far from it by Mahalanobis distance. The estimate is found by concentration steps:
+lie far from it by Mahalanobis distance. A source's estimate is drawn towards its language's,
+and that one towards all documents', the more the fewer documents it rests on. The estimate is found by concentration steps:
 from several starts, take the three quarters of the documents nearest to the estimate,
 estimate again from those, and keep the start whose covariance has the least determinant.
 Each step is one grouped aggregation over all documents; its sums are exact integers, so
@@ -80,17 +81,9 @@ def _vector() -> list[Column]:
     return [F.round(F.log(r) * UNIT).cast("long").alias(name) for r, name in zip(rates, VECTOR, strict=True)]
 
 
-def _with_fit_group(stats: DataFrame, min_group: int) -> DataFrame:
-    """Add ``fit_group``: language and source, or the language's small sources together, or the rest."""
-    sizes = stats.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    small = F.sum(F.when(F.col("n") < min_group, F.col("n"))).over(Window.partitionBy("lang"))
-    named = sizes.withColumn("small", small).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.when(F.col("n") >= min_group, F.to_json(F.struct(F.lit(2).alias("level"), "lang", "source")))
-        .when(F.col("small") >= min_group, F.to_json(F.struct(F.lit(1).alias("level"), "lang")))
-        .otherwise(F.lit("rest")).alias("fit_group"))
-    return stats.join(named, stats["lang"].eqNullSafe(named["_lang"]) & stats["source"].eqNullSafe(named["_source"]),
-                      "left").drop("_lang", "_source")
+def _group(level: int, *columns: str) -> Column:
+    """Name of the group that a row is in at one level; a null is a value of its own."""
+    return F.to_json(F.struct(F.lit(level).alias("level"), *columns))
 
 
 def _estimate(rows: DataFrame, distance: Column) -> DataFrame:
@@ -119,11 +112,42 @@ def _estimate(rows: DataFrame, distance: Column) -> DataFrame:
                 cov[:, i, j] = cov[:, j, i] = f[f"p_{i}{j}"].to_numpy(float) / n - mean[:, i] * mean[:, j]
             cov = CONSISTENCY * cov + LEAST_VARIANCE * np.eye(len(VECTOR))
             yield pd.DataFrame({"fit_group": f["fit_group"], "start": f["start"], "rows": f["rows"],
-                                "determinant": np.linalg.det(cov), "mean": list(mean),
+                                "determinant": np.linalg.det(cov), "mean": list(mean), "cov": list(cov.reshape(len(f), -1)),
                                 "inverse": list(np.linalg.inv(cov).reshape(len(f), -1))})
 
     return added.mapInPandas(invert, "fit_group string, start int, rows long, determinant double, "
-                                     "mean array<double>, inverse array<double>")
+                                     "mean array<double>, cov array<double>, inverse array<double>")
+
+
+def _drawn_together(groups: DataFrame, best: DataFrame, prior_rows: float) -> DataFrame:
+    """``source_group, mean, inverse``: each source's estimate mixed with its language's and that of all documents.
+
+    An estimate from n documents counts n / (n + ``prior_rows``), and the one above it the rest.
+    """
+    levels = ("all_group", "language_group", "source_group")
+    for level in levels:
+        groups = groups.join(best.select(F.col("fit_group").alias(level), *(F.col(f"fit.{c}").alias(f"{level}_{c}") for c in ("mean", "cov", "rows"))), level, "left")
+
+    def mix(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = len(VECTOR)
+        for f in frames:
+            rows = []
+            for fit in f.to_dict("records"):
+                mean = cov = None
+                for level in levels:
+                    if fit[f"{level}_mean"] is None:
+                        continue
+                    own_mean, own_cov, n = fit[f"{level}_mean"], fit[f"{level}_cov"].reshape(size, size), fit[f"{level}_rows"]
+                    if mean is None:
+                        mean, cov = own_mean, own_cov
+                        continue
+                    own, off = n / (n + prior_rows), own_mean - mean
+                    mean, cov = mean + own * off, own * own_cov + (1 - own) * cov + own * (1 - own) * np.outer(off, off)
+                if mean is not None:
+                    rows.append((fit["source_group"], mean, np.linalg.inv(cov).ravel()))
+            yield pd.DataFrame(rows, columns=["source_group", "mean", "inverse"])
+
+    return groups.mapInPandas(mix, "source_group string, mean array<double>, inverse array<double>")
 
 
 def _mahalanobis() -> Column:
@@ -133,27 +157,29 @@ def _mahalanobis() -> Column:
                 for i in range(len(VECTOR)) for j in range(len(VECTOR))), F.lit(0.0))
 
 
-def robust_outliers(stats: DataFrame, min_group: int = 50, steps: int = 5, cutoff: float = 5.0) -> DataFrame:
-    """``stats`` with ``distance`` and ``outlier``: Mahalanobis distances from the groups' MCD estimates.
+def robust_outliers(stats: DataFrame, prior_rows: float = 50, steps: int = 5, cutoff: float = 5.0) -> DataFrame:
+    """``stats`` with ``distance`` and ``outlier``: Mahalanobis distances from the robust estimates.
 
-    Only rows that pass the fixed limits enter the estimates. Groups under ``min_group``
-    rows are pooled by language, and if still smaller all together; where even that pool
-    is smaller, ``distance`` is null and no row is an outlier.
+    Only rows that pass the fixed limits enter the estimates. Estimates of languages and sources
+    weigh as much as those above them at ``prior_rows`` rows. If no row at all passes, ``distance`` is
+    null and no row is an outlier.
     """
-    rows = stored(_with_fit_group(stats, min_group).select("*", *_vector()), "quality-vectors")
-    fitted = rows.where("not base_failed").select("fit_group", *VECTOR)
+    groups = [_group(0).alias("all_group"), _group(1, "lang").alias("language_group"), _group(2, "lang", "source").alias("source_group")]
+    names = ["all_group", "language_group", "source_group"]
+    rows = stored(stats.select("*", *_vector(), *groups), "quality-vectors")
+    fitted = rows.where("not base_failed").select(F.explode(F.array(*names)).alias("fit_group"), *VECTOR)
     # starts: the rows nearest to the medians, by three norms of the entries' robust scores
-    middle = fitted.groupBy("fit_group").agg(
-        *(F.percentile(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{a}") for a in VECTOR))
+    middle = stored(fitted.groupBy("fit_group").agg(
+        *(F.percentile(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{a}") for a in VECTOR)), "quality-medians")
     score = [F.abs(F.col(a) - F.col(f"q_{a}")[1]) / (F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0] + UNIT / 8) for a in VECTOR]
     norms = F.array(sum(score, F.lit(0.0)), sum((s * s for s in score), F.lit(0.0)), F.greatest(*score))
     started = fitted.join(middle, "fit_group").select("fit_group", *VECTOR, F.posexplode(norms).alias("start", "norm"))
     estimate = stored(_estimate(started, 64 * F.col("norm")), "quality-estimate")
     for _ in range(steps):
         estimate = stored(_estimate(fitted.join(estimate, "fit_group"), _mahalanobis()), "quality-estimate")
-    best = estimate.where(F.col("rows") >= min_group).groupBy("fit_group").agg(
-        F.min_by(F.struct("mean", "inverse"), F.struct("determinant", "start")).alias("fit")).select("fit_group", "fit.*")
-    judged = rows.join(best, "fit_group", "left").withColumn("distance", F.sqrt(_mahalanobis()))
+    best = estimate.groupBy("fit_group").agg(F.min_by(F.struct("mean", "cov", "rows"), F.struct("determinant", "start")).alias("fit"))
+    mixed = stored(_drawn_together(rows.select(*names).distinct(), best, prior_rows), "quality-estimate")
+    judged = rows.join(mixed, "source_group", "left").withColumn("distance", F.sqrt(_mahalanobis()))
     return judged.select(*stats.columns, "distance", F.coalesce(F.col("distance") > cutoff, F.lit(False)).alias("outlier"))
 
 
