@@ -36,7 +36,7 @@ from txsentry.llm.units import UnitCache, joined
 SECOND = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Text aligned at a time, which takes about 50 times its size, and units kept for each tokenizer.
-SLICE_BYTES, CACHED_UNITS = 4 << 20, 500_000
+SLICE_BYTES, CACHED_UNITS = 4 << 20, 250_000
 #: Units that can be encoded together, one a line.
 LINE = re.compile(r" ?\S+")
 
