@@ -39,6 +39,8 @@ CORE = 0.75
 CONSISTENCY = 1.49
 #: Least variance of each entry, so that statistics which hardly vary don't reject on a trifle.
 LEAST_VARIANCE = (0.25 * UNIT) ** 2
+#: Tables of up to so many groups are broadcast: about 500 bytes each.
+BROADCAST_GROUPS = 50_000
 
 
 def statistics(text: bytes) -> tuple[int, ...]:
@@ -150,6 +152,11 @@ def _drawn_together(groups: DataFrame, best: DataFrame, prior_rows: float) -> Da
     return groups.mapInPandas(mix, "source_group string, mean array<double>, inverse array<double>")
 
 
+def _sent_round(table: DataFrame) -> DataFrame:
+    """A stored table of groups, sent to all tasks if it is small, so that rows of a large group stay where they are."""
+    return F.broadcast(table) if table.count() <= BROADCAST_GROUPS else table
+
+
 def _mahalanobis() -> Column:
     """Squared distance of a row's vector from ``mean`` under ``inverse``."""
     off = [F.col(a) - F.col("mean")[i] for i, a in enumerate(VECTOR)]
@@ -173,13 +180,13 @@ def robust_outliers(stats: DataFrame, prior_rows: float = 50, steps: int = 5, cu
         *(F.percentile(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{a}") for a in VECTOR)), "quality-medians")
     score = [F.abs(F.col(a) - F.col(f"q_{a}")[1]) / (F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0] + UNIT / 8) for a in VECTOR]
     norms = F.array(sum(score, F.lit(0.0)), sum((s * s for s in score), F.lit(0.0)), F.greatest(*score))
-    started = fitted.join(middle, "fit_group").select("fit_group", *VECTOR, F.posexplode(norms).alias("start", "norm"))
+    started = fitted.join(_sent_round(middle), "fit_group").select("fit_group", *VECTOR, F.posexplode(norms).alias("start", "norm"))
     estimate = stored(_estimate(started, 64 * F.col("norm")), "quality-estimate")
     for _ in range(steps):
-        estimate = stored(_estimate(fitted.join(estimate, "fit_group"), _mahalanobis()), "quality-estimate")
+        estimate = stored(_estimate(fitted.join(_sent_round(estimate), "fit_group"), _mahalanobis()), "quality-estimate")
     best = estimate.groupBy("fit_group").agg(F.min_by(F.struct("mean", "cov", "rows"), F.struct("determinant", "start")).alias("fit"))
     mixed = stored(_drawn_together(rows.select(*names).distinct(), best, prior_rows), "quality-estimate")
-    judged = rows.join(mixed, "source_group", "left").withColumn("distance", F.sqrt(_mahalanobis()))
+    judged = rows.join(_sent_round(mixed), "source_group", "left").withColumn("distance", F.sqrt(_mahalanobis()))
     return judged.select(*stats.columns, "distance", F.coalesce(F.col("distance") > cutoff, F.lit(False)).alias("outlier"))
 
 
