@@ -21,7 +21,7 @@ END_ID = 2
 #: The vocabulary's own end-of-text id, which no text has when special tokens are read as text.
 FLAT_END_ID = 50256
 #: Text encoded at a time. Larger parts repeat more of their words.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Latin letters, with or without a space before them: a tokenizer looks at them as one word.
 WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 #: A text in which tokenizers that join characters across units give other ids than unit by unit.

@@ -29,7 +29,8 @@ TRAINING_DOCUMENTS = 500
 TEXT_EVIDENCE = 30
 #: Pages that a level's prior counts for in the level below it.
 SMOOTHING = 5.0
-_HIDDEN = re.compile(rb"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#\w]+;", re.S | re.I)
+#: What a page doesn't show. Scripts, styles and comments that never close go on to the end, so each byte is read once.
+_HIDDEN = re.compile(rb"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>|&#?\w{1,32};", re.S | re.I)
 _DECLARED = r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})"
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-CACHED_UNITS = 800_000
+CACHED_UNITS = 500_000
 #: The longest unit that is kept.
 CACHED_BYTES = 64
 
