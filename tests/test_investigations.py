@@ -15,10 +15,10 @@ from txsentry.sources.schemas import SCHEMAS
 from .conftest import duck_rows
 from .test_oracles import _norm, _sort_key
 
-SQL = Path(J.__file__).resolve().parent / "operators" / "sql"
+PACKAGE = Path(J.__file__).resolve().parent
 END = dt.datetime(2025, 1, 1)
 JOBS = [J.transfer_history, J.unfamiliar_login_transfers, J.new_payee_transfers, J.split_payments,
-        J.shared_contact_groups, J.missed_frauds, J.fraud_case_files]
+        J.shared_contact_groups, J.missed_frauds, J.fraud_case_files, J.screen_request_diff]
 
 
 def made_up_tables(seed: int) -> dict[str, list[tuple]]:
@@ -39,15 +39,18 @@ def made_up_tables(seed: int) -> dict[str, list[tuple]]:
                  r.choice([None, " ", "É@x", " é@X ", f"{i % 5}@y"]), None, "active") for i in range(1, 13)]
     transfers = [(i, r.randint(1, 14), r.randint(1, 14), amount(), None, status(), r.choice([None, *[near() for _ in range(9)]]), None, None)
                  for i in range(1, 160)]
-    logins = [(i, r.randint(1, 13), near(), r.choice([None, "", " 1.1.1.1", "1.1.1.1", "::A", "::a", "2.2.2.2"]), r.choice([None, " ", "a", "A", "b"]), "web", None)
+    logins = [(i, r.randint(1, 13), near(), r.choice([None, "", " 1.1.1.1", "1.1.1.1", "::A", "::a", "2.2.2.2"]), r.choice([None, " ", "a", "A", "b"]), "web", r.choice([None, near()]))
               for i in range(1, 120)]
     arrivals = [(i, r.choice([near(), END - dt.timedelta(days=20)]), "online") for i in range(1, 170) if i % 5]
     feed = [(n, r.choice([None, r.randint(1, 20), r.randint(150, 175)]), r.choice([1, 2, None]), 3, r.choice([" 5.5", "7", "1,0", None]), None,
              status(), r.choice(["2024-12-30 10:00:00", "2024-12-31T10:00:00.5Z", "2024-02-30 00:00:00", None]), None, None,
              END - dt.timedelta(days=r.choice([1, 2, 20]))) for n in range(1, 120)]
     disputes = [(n, r.randint(1, 170), 1, near(), None, None, "confirmed", r.choice([True, True, False, None])) for n in range(1, 90)]
-    tables = {"accounts": accounts, "transfers": transfers, "logins": logins, "transfer_arrivals": arrivals, "transfer_feed": feed, "disputes": disputes}
-    return {name: rows + (rows[::7] if name not in ("accounts", "disputes") else []) for name, rows in tables.items()}
+    requests = [(n, near() + dt.timedelta(days=r.randint(0, 2)), "web", r.choice(["24h", "7D ", "30d", "1y", None]), r.choice([0, 0, 1, None]), r.choice([0, 0, 1]),
+                 r.choice([None, 60000, 999999999])) for n in range(1, 60)]
+    tables = {"accounts": accounts, "transfers": transfers, "logins": logins, "transfer_arrivals": arrivals, "transfer_feed": feed, "disputes": disputes,
+              "screen_requests": requests}
+    return {name: rows + (rows[::7] if name not in ("accounts", "disputes", "screen_requests") else []) for name, rows in tables.items()}
 
 
 @pytest.fixture(scope="module", params=[1, 2, None], ids=["first", "second", "empty"])
@@ -64,7 +67,7 @@ def made_up(request, spark, tmp_path_factory):
 def test_jobs_equal_the_plain_computation(spark, made_up, job):
     location, tables = made_up
     found = job(spark, location)
-    columns, want = duck_rows(location, (SQL / f"{job.__name__}.sql").read_text())
+    columns, want = duck_rows(location, next(PACKAGE.rglob(f"{job.__name__}.sql")).read_text())
     assert found.columns == list(columns)
     got = sorted(([_norm(x) for x in r] for r in found.collect()), key=_sort_key)
     assert [str(r) for r in got] == [str([_norm(x) for x in r]) for r in sorted(want, key=lambda r: _sort_key([_norm(x) for x in r]))]

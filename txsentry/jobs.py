@@ -735,6 +735,13 @@ def transfer_history(spark: SparkSession, location: str) -> DataFrame:
     return history(*(_raw(spark, location, name) for name in ("transfers", "transfer_arrivals", "transfer_feed")))
 
 
+def screen_request_diff(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Transfers that stored requests' screens gain or lose once late rows and corrections are known."""
+    from txsentry.plans.restated import screen_request_diff as diff
+    t = _graph_tables(spark, location)
+    return diff(t.accounts, t.logins, transfer_history(spark, location), _raw(spark, location, "screen_requests"), as_of)
+
+
 def stolen_funds_held(spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How much confirmed stolen money each receiving account still holds, to freeze the right ones first."""
     from txsentry.operators.investigations import stolen_funds_held as held

@@ -50,6 +50,19 @@ def flagged_large_transfers(tables: Tables, bounds: Period | None = None) -> Dat
     return large.join(flags.select("id", "last_pass_through_t", "last_post_login_t"), "id")
 
 
+def inflow_of_periods(contributions: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+    """``metric_c`` per ``keys`` and receiver: its inflow in the period ``[w_start, w_end)`` of the rows listed."""
+    pairs = listed.select(*keys, "receiver_account_id", "w_start", "w_end").distinct()
+    probes = pairs.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        F.struct(*keys, "receiver_account_id", "side").alias("probe_id"), "receiver_account_id",
+        F.when(F.col("side") == 1, F.col("w_end")).otherwise(F.col("w_start")).alias("t"))
+    totals = sum_before(contributions, probes, "receiver_account_id")
+    signed = F.when(F.col("probe_id.side") == 1, F.col("total")).otherwise(-F.col("total"))
+    return totals.groupBy(*[F.col(f"probe_id.{k}").alias(k) for k in keys + ["receiver_account_id"]]).agg(
+        F.sum(signed).cast(MONEY_SUM).alias("metric_c")
+    )
+
+
 def screen_many(tables: Tables, requests: DataFrame, keys: list[str], bounds: Period | None = None) -> DataFrame:
     """Canonical screens for many requests at once.
 
@@ -83,17 +96,9 @@ def screen_many(tables: Tables, requests: DataFrame, keys: list[str], bounds: Pe
 
     # C per (request, receiver) is computed from the listing directly, alongside A and B:
     # its cost is the pass over the posted inflows, not the number of probes.
-    pairs = listed.select(*keys, "receiver_account_id", "w_start", "w_end").distinct()
-    probes = pairs.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).select(
-        F.struct(*keys, "receiver_account_id", "side").alias("probe_id"), "receiver_account_id",
-        F.when(F.col("side") == 1, F.col("w_end")).otherwise(F.col("w_start")).alias("t"))
     contributions = transfer_set(tables.transfers, bounds, posted=True,
                                  columns=("id", "receiver_account_id", "t", "amount"))
-    totals = sum_before(contributions, probes, "receiver_account_id")
-    signed = F.when(F.col("probe_id.side") == 1, F.col("total")).otherwise(-F.col("total"))
-    c = totals.groupBy(*[F.col(f"probe_id.{k}").alias(k) for k in keys + ["receiver_account_id"]]).agg(
-        F.sum(signed).cast(MONEY_SUM).alias("metric_c")
-    )
+    c = inflow_of_periods(contributions, listed, keys)
     df = (
         listed.join(per_sender, [*keys, "sender_account_id"], "left")
         .join(c, [*keys, "receiver_account_id"], "left")
@@ -118,7 +123,7 @@ def screen_many(tables: Tables, requests: DataFrame, keys: list[str], bounds: Pe
 def request_parameters(requests: DataFrame) -> DataFrame:
     """Stored requests as screen parameters; nulls mean 1, 1 and 0, unknown periods 24 h."""
     return requests.select(
-        "request_id",
+        "request_id", "requested_at",
         whole_seconds("requested_at").alias("as_of"),
         range_hours_col("time_range").alias("hours"),
         F.coalesce("min_metric_a", F.lit(1)).alias("min_a"),
