@@ -3,7 +3,7 @@
 import random
 
 from txsentry.llm.language import identify
-from txsentry.llm.licences import find_licences
+from txsentry.llm.licences import CLASSES, find_licences, labelled_sentences, train
 
 WORDS = {"en": "the and that with this from have they which would there their about people water after where right think world",
          "de": "der und nicht eine sich auch nach über werden können zwischen während schon immer haben wurde durch gegen unter welche"}
@@ -54,3 +54,20 @@ def test_every_notice_has_a_family_or_is_unknown(documents):
              "My sister got her driving licence in June.": None, "The rooms were reserved by phone.": None}
     found = {r.doc_id: r.family for r in find_licences(documents([(i, f"Some text.\n{line}\nMore.") for i, line in enumerate(lines)])).collect()}
     assert {line: found.get(i) for i, line in enumerate(lines)} == lines
+
+
+def test_wrapped_notices_are_found_once(documents):
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+           "copyright notice and this permission notice appear in all copies.")
+    gnu = "This program is free software: you can redistribute it and/or modify it\nunder the terms of the GNU General Public License as published by\nthe Free Software Foundation."
+    texts = [isc, gnu, isc.replace("\n", "\r\n"), f"A story.\n{isc}\nThe end.", 'THE SOFTWARE IS PROVIDED "AS IS".',
+             "A long line about nothing at all that has no full stop\nReleased under the MIT License.\nMore."]
+    found = sorted((r.doc_id, r.family, r.notices) for r in find_licences(documents(list(enumerate(texts)))).collect())
+    assert found == [(0, "isc", 1), (1, "gpl", 1), (2, "isc", 1), (3, "isc", 1), (4, "unknown", 1), (5, "mit", 1)]
+
+
+def test_classifier_is_right_and_as_sure_as_it_should_be(spark):
+    model, temperature = train(spark)
+    rows = model.transform(labelled_sentences(spark, held_out=True)).select("label", "prediction").collect()
+    assert sum(r.label == r.prediction for r in rows) / len(rows) >= 0.9
+    assert {int(r.label) for r in rows} >= {0, len(CLASSES) - 1} and 1 <= temperature < 4
