@@ -52,13 +52,13 @@ def test_pairs_and_stats_restart(spark, sf001, arrive, tmp_path):
     t = load_tables(spark, sf001)
     out = str(tmp_path / "out")
     src = arrive(range(0, 2))
-    SP.streaming_pass_through_alerts(spark, src, f"{out}/pt", GLOB["transfers"])
-    SP.streaming_post_login_alerts(spark, src, f"{out}/pl", GLOB["transfers"], GLOB["logins"])
-    SP.streaming_system_stats(spark, src, f"{out}/st", GLOB)
+    SP.streaming_pass_through_alerts(spark, src, f"{out}/pt", GLOB["transfers"], files_per_batch=1)
+    SP.streaming_post_login_alerts(spark, src, f"{out}/pl", GLOB["transfers"], GLOB["logins"], files_per_batch=1)
+    SP.streaming_system_stats(spark, src, f"{out}/st", GLOB, files_per_batch=1)
     arrive(range(2, PIECES))
-    pt = SP.streaming_pass_through_alerts(spark, src, f"{out}/pt", GLOB["transfers"])
-    pl = SP.streaming_post_login_alerts(spark, src, f"{out}/pl", GLOB["transfers"], GLOB["logins"])
-    st = SP.streaming_system_stats(spark, src, f"{out}/st", GLOB)
+    pt = SP.streaming_pass_through_alerts(spark, src, f"{out}/pt", GLOB["transfers"], files_per_batch=1)
+    pl = SP.streaming_post_login_alerts(spark, src, f"{out}/pl", GLOB["transfers"], GLOB["logins"], files_per_batch=1)
+    st = SP.streaming_system_stats(spark, src, f"{out}/st", GLOB, files_per_batch=1)
     assert sorted(pt.collect()) == sorted(period_pass_through_pairs(t.transfers, None).collect())
     assert sorted(pl.collect()) == sorted(period_post_login_pairs(t.transfers, t.logins, None).collect())
     assert st.collect() == system_stats(t).collect()
@@ -69,8 +69,8 @@ def test_pairs_are_complete_whatever_the_order_of_files(spark, sf001, tmp_path):
     t = load_tables(spark, sf001)
     for name, table in (("transfers", t.transfers), ("logins", t.logins)):
         table.repartition(4, "id").write.parquet(str(tmp_path / f"{name}.parquet"))
-    pt = SP.streaming_pass_through_alerts(spark, str(tmp_path), str(tmp_path / "pt"))
-    pl = SP.streaming_post_login_alerts(spark, str(tmp_path), str(tmp_path / "pl"))
+    pt = SP.streaming_pass_through_alerts(spark, str(tmp_path), str(tmp_path / "pt"), files_per_batch=1)
+    pl = SP.streaming_post_login_alerts(spark, str(tmp_path), str(tmp_path / "pl"), files_per_batch=1)
     assert sorted(pt.collect()) == sorted(period_pass_through_pairs(t.transfers, None).collect())
     assert sorted(pl.collect()) == sorted(period_post_login_pairs(t.transfers, t.logins, None).collect())
 
@@ -79,11 +79,11 @@ def test_restating_jobs_restart(spark, sf001, arrive, tmp_path):
     t = load_tables(spark, sf001)
     out = str(tmp_path / "out")
     src = arrive(range(0, 1))
-    SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"])
-    SR.streaming_transfer_alerts(spark, src, f"{out}/a", GLOB["transfers"], GLOB["logins"])
+    SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"], files_per_batch=1)
+    SR.streaming_transfer_alerts(spark, src, f"{out}/a", GLOB["transfers"], GLOB["logins"], files_per_batch=1)
     arrive(range(1, PIECES))
-    d = SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"])
-    a = SR.streaming_transfer_alerts(spark, src, f"{out}/a", GLOB["transfers"], GLOB["logins"])
+    d = SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"], files_per_batch=1)
+    a = SR.streaming_transfer_alerts(spark, src, f"{out}/a", GLOB["transfers"], GLOB["logins"], files_per_batch=1)
     assert sorted(d.collect()) == sorted(dormant_reactivations(t.transfers).collect())
     assert sorted(a.collect()) == sorted(SR.transfer_alerts(t.transfers, t.logins).collect())
 
@@ -95,7 +95,7 @@ def test_streamed_feed_equals_import_and_keeps_ids(spark, sf001, arrive, tmp_pat
     src = arrive(range(0, 3))
 
     def run(out):
-        return SR.streaming_feed_upsert(spark, src, t.transfers, str(tmp_path / out), GLOB["transfer_feed"])
+        return SR.streaming_feed_upsert(spark, src, t.transfers, str(tmp_path / out), GLOB["transfer_feed"], files_per_batch=1)
 
     run("stopped")
     kept = {tuple(r) for r in spark.read.parquet(str(tmp_path / "stopped" / "new_ids")).collect()}
@@ -112,11 +112,23 @@ def test_replaying_a_batch_changes_nothing(spark, sf001, arrive, tmp_path):
     t = load_tables(spark, sf001)
     out = str(tmp_path / "out")
     src = arrive(range(0, PIECES))
-    first = sorted(SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"]).collect())
+    first = sorted(SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"], files_per_batch=1).collect())
     commits = os.path.join(out, "d", "_checkpoint", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    again = sorted(SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"]).collect())
+    again = sorted(SR.streaming_dormancy_alerts(spark, src, f"{out}/d", GLOB["transfers"], files_per_batch=1).collect())
     assert first == again == sorted(dormant_reactivations(t.transfers).collect())
+
+
+@pytest.mark.parametrize("job, globs, batch_job", [
+    (SR.streaming_dormancy_alerts, ["transfers"], lambda t: dormant_reactivations(t.transfers)),
+])
+def test_a_backlog_of_files_is_one_batch(spark, sf001, arrive, tmp_path, job, globs, batch_job):
+    """The fixed cost of a batch, and the history it reads, don't come once per waiting file."""
+    out = str(tmp_path / "out")
+    args = [GLOB[g] for g in globs] if globs else [GLOB]
+    got = job(spark, arrive(range(0, PIECES)), out, *args)
+    assert sorted(got.collect()) == sorted(batch_job(load_tables(spark, sf001)).collect())
+    assert [n for n in os.listdir(os.path.join(out, "_checkpoint", "commits")) if n.isdigit()] == ["0"]

@@ -4,16 +4,14 @@
 * post-login pairs: a login and a large transfer of the same account 0..300 s later;
 * dashboard counts: distinct ids per table, kept in Spark's state, counted in complete mode.
 
-Pairs come from triggers and targets, kept in a history by day. Each micro-batch joins its own
-rows with the history of the days around them, so it doesn't matter in which order files arrive
+Pairs come from triggers and targets, kept in a history. Each micro-batch joins its own
+rows with the history of the time around them, so it doesn't matter in which order files arrive
 or how late a row is. Every batch writes its own version, and replays overwrite it, so a
 restart neither loses nor repeats a pair.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +19,7 @@ from pyspark.sql import types as T
 from txsentry.config import LOGIN_GAP_S, PASS_THROUGH_GAP_S
 from txsentry.functions.columns import is_large_posted, whole_seconds
 from txsentry.operators.temporal import interval_pairs
-from txsentry.streaming.common import read_stream, read_versions, run_batches, write_version
+from txsentry.streaming.common import read_stream, read_versions, rows_around, run_batches, write_version
 
 TRIGGER, TARGET = 0, 1
 EVENT_SCHEMA = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("id", T.LongType()),
@@ -42,21 +40,22 @@ def run_pairs(events: DataFrame, out: str, gap_s: int) -> DataFrame:
     spark = events.sparkSession
 
     def history(until: int) -> DataFrame:
-        return read_versions(spark, f"{out}/events", EVENT_SCHEMA, by_day=True).where(F.col("batch") <= until)
+        return read_versions(spark, f"{out}/events", EVENT_SCHEMA).where(F.col("batch") <= until)
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return tuple(rows.where(F.col("kind") == kind).select(
             F.col("id").alias(f"{name}_id"), "account_id", F.col("t").alias(f"{name}_t")) for kind, name in ((TRIGGER, "trigger"), (TARGET, "target")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.distinct(), f"{out}/events", batch_id, by_day="t")
-        new = history(batch_id).where(F.col("batch") == batch_id)
-        days = {r.day + timedelta(days=d) for r in new.select("day").distinct().collect() for d in (-1, 0, 1)}
-        near = history(batch_id).where(F.col("day").isin(sorted(days))).select(*EVENT_SCHEMA.names).distinct()
+        write_version(batch, f"{out}/events", batch_id)
+        known = history(batch_id)
+        new = known.where(F.col("batch") == batch_id)
+        near = rows_around(known, new, "t", gap_s)
         triggers, targets = sides(new)
-        all_triggers, all_targets = sides(near)
-        pairs = interval_pairs(triggers, all_targets, gap_s).unionByName(interval_pairs(all_triggers, targets, gap_s))
-        write_version(pairs.select(*PAIR_SCHEMA.names).distinct(), f"{out}/pairs", batch_id)
+        earlier_triggers, _ = sides(near.where(F.col("batch") < batch_id))
+        _, all_targets = sides(near)
+        pairs = interval_pairs(triggers, all_targets, gap_s).unionByName(interval_pairs(earlier_triggers, targets, gap_s))
+        write_version(pairs.select(*PAIR_SCHEMA.names), f"{out}/pairs", batch_id)
 
     run_batches(events, process, f"{out}/_checkpoint")
     return read_versions(spark, f"{out}/pairs", PAIR_SCHEMA).drop("batch").distinct()

@@ -29,7 +29,7 @@ from txsentry.operators.rules import login_set, transfer_set
 from txsentry.operators.temporal import flag_after_triggers, previous_distinct_time
 from txsentry.sources.schemas import LOGINS, MONEY_SUM, TRANSFER_FEED, TRANSFERS
 from txsentry.sources.sinks import read_table, replace_table
-from txsentry.streaming.common import latest_versions, read_stream, read_versions, run_batches, write_version
+from txsentry.streaming.common import latest_versions, read_stream, read_versions, rows_around, run_batches, write_version
 
 ALERT_COLUMNS = ["transaction_id", "sender_account_id", "receiver_account_id", "transaction_time",
                  "pass_through", "post_login", "prior_inflow_30d"]
@@ -38,23 +38,22 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("receiver_account_id", T.LongType()), T.StructField("transaction_time", T.TimestampType()),
     T.StructField("pass_through", T.BooleanType()), T.StructField("post_login", T.BooleanType()),
     T.StructField("prior_inflow_30d", MONEY_SUM)])
+# What the alerts need of posted transfers and of logins; the history keeps no more.
+POSTED_SCHEMA = T.StructType([TRANSFERS[name] for name in (
+    "id", "sender_account_id", "receiver_account_id", "amount", "status", "created_at")])
+LOGIN_SCHEMA = T.StructType([LOGINS[name] for name in ("id", "account_id", "login_at")])
 
 
 def _alerts_for(targets: DataFrame, tx_history: DataFrame, lg_history: DataFrame) -> DataFrame:
     """Alert rows for ``targets`` (large posted transfers ``id, sender, receiver, t``) from history."""
-    senders = targets.select(F.col("sender_account_id").alias("account_id")).distinct()
-    receivers = targets.select("receiver_account_id").distinct()
-    large = transfer_set(tx_history, None, large=True)
-    inflows = large.join(senders.withColumnRenamed("account_id", "receiver_account_id"), "receiver_account_id",
-                         "left_semi")
-    logins = login_set(lg_history, None, dedupe=False).join(senders, "account_id", "left_semi")
+    inflows = transfer_set(tx_history, None, large=True, columns=("receiver_account_id", "t"), dedupe=False)
+    logins = login_set(lg_history, None, dedupe=False)
     flags = flag_after_triggers(
         targets.select("id", F.col("sender_account_id").alias("account_id"), "t"),
         [("pass_through", inflows.select(F.col("receiver_account_id").alias("account_id"), "t"), PASS_THROUGH_GAP_S),
          ("post_login", logins.select("account_id", "t"), LOGIN_GAP_S)],
     )
-    near = tx_history.join(receivers, "receiver_account_id", "left_semi")
-    prior = prior_inflow(near, targets, Period(None, None))
+    prior = prior_inflow(tx_history, targets, Period(None, None))
     return (targets.join(flags.select("id", "pass_through", "post_login"), "id", "left")
             .join(prior, "id", "left")
             .select(F.col("id").alias("transaction_id"), "sender_account_id", "receiver_account_id",
@@ -69,70 +68,48 @@ def streaming_transfer_alerts(spark: SparkSession, folder: str, out: str, transf
     """Alert flags for every large posted transfer, kept exact as transfers and logins arrive."""
     tx = read_stream(spark, folder, "transfers", transfers_glob, files_per_batch)
     lg = read_stream(spark, folder, "logins", logins_glob, files_per_batch)
-    cols = [f.name for f in TRANSFERS.fields]
-    both = (tx.select(F.lit("tx").alias("kind"), *cols)
-            .unionByName(lg.select(F.lit("lg").alias("kind"), F.col("id"),
-                                   F.col("account_id").alias("sender_account_id"),
-                                   F.lit(None).cast("long").alias("receiver_account_id"),
-                                   F.lit(None).cast("decimal(15,2)").alias("amount"),
-                                   F.lit(None).cast("string").alias("transaction_type"),
-                                   F.lit(None).cast("string").alias("status"),
-                                   F.col("login_at").alias("created_at"),
-                                   F.lit(None).cast("string").alias("description"),
-                                   F.lit(None).cast("string").alias("reference_id"))))
-    login_cols = [f.name for f in LOGINS.fields]
+    both = tx.where(is_posted() & F.col("created_at").isNotNull()).select(F.lit("tx").alias("kind"), *POSTED_SCHEMA.names).unionByName(
+        lg.where("login_at is not null").select(F.lit("lg").alias("kind"), *LOGIN_SCHEMA.names), allowMissingColumns=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_tx = batch.where(F.col("kind") == "tx").select(*cols).distinct()
-        new_lg = batch.where(F.col("kind") == "lg").select(
-            "id", F.col("sender_account_id").alias("account_id"), F.col("created_at").alias("login_at"),
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in LOGINS.fields if f.name not in
-              ("id", "account_id", "login_at")]).select(*login_cols).distinct()
-        write_version(new_tx, f"{out}/transfers", batch_id, by_day="created_at")
-        write_version(new_lg, f"{out}/logins", batch_id, by_day="login_at")
-        span = _reach(new_tx, new_lg)
-        if span is None:
-            return
-        txh = _history(read_versions(spark, f"{out}/transfers", TRANSFERS, by_day=True), span).distinct()
-        lgh = _history(read_versions(spark, f"{out}/logins", LOGINS, by_day=True), span).distinct()
-        ranges = _affected_ranges(new_tx, new_lg)
-        large = transfer_set(txh, None, large=True)
-        hit_sender = large.join(ranges.where("role = 'sender'").select(
-            F.col("account_id").alias("sender_account_id"), "lo", "hi"), "sender_account_id")
-        hit_receiver = large.join(ranges.where("role = 'receiver'").select(
-            F.col("account_id").alias("receiver_account_id"), "lo", "hi"), "receiver_account_id")
-        hit = (hit_sender.unionByName(hit_receiver).where((F.col("t") >= F.col("lo")) & (F.col("t") <= F.col("hi")))
-               .select("id").unionByName(transfer_set(new_tx, None, large=True).select("id")).distinct())
-        targets = large.join(hit, "id", "left_semi")
+        write_version(batch.where("kind = 'tx'").select(*POSTED_SCHEMA.names), f"{out}/transfers", batch_id)
+        write_version(batch.where("kind = 'lg'").select(*LOGIN_SCHEMA.names), f"{out}/logins", batch_id)
+        txh = read_versions(spark, f"{out}/transfers", POSTED_SCHEMA)
+        lgh = read_versions(spark, f"{out}/logins", LOGIN_SCHEMA)
+        new_tx, new_lg = (df.where(F.col("batch") == batch_id) for df in (txh, lgh))
+        targets = transfer_set(new_tx, None, large=True)
+        if batch_id == 0:
+            txh, lgh = new_tx, new_lg
+        else:
+            times = new_tx.select(F.col("created_at").alias("t")).unionByName(new_lg.select(F.col("login_at").alias("t")))
+            # a restated alert lies up to 30 days after a new row, and what it counts up to 30 days before itself
+            txh = rows_around(txh, times, "created_at", PRIOR_INFLOW_S)
+            lgh = rows_around(lgh, times, "login_at", PRIOR_INFLOW_S + LOGIN_GAP_S)
+            earlier = transfer_set(txh.where(F.col("batch") < batch_id), None, large=True)
+            targets = targets.unionByName(_restated(earlier, new_tx, new_lg)).distinct()
+            parties = targets.select(F.explode(F.array("sender_account_id", "receiver_account_id")).alias("account_id")).distinct()
+            txh = txh.join(parties.withColumnRenamed("account_id", "receiver_account_id"), "receiver_account_id", "left_semi")
+            lgh = lgh.join(parties, "account_id", "left_semi")
         write_version(_alerts_for(targets, txh, lgh), f"{out}/alerts", batch_id)
 
     run_batches(both, process, f"{out}/_checkpoint")
     return latest_versions(read_versions(spark, f"{out}/alerts", ALERT_SCHEMA), ["transaction_id"]).select(*ALERT_COLUMNS)
 
 
+def _restated(large: DataFrame, new_tx: DataFrame, new_lg: DataFrame) -> DataFrame:
+    """Those of the ``large`` transfers whose alert new rows can change."""
+    ranges = _affected_ranges(new_tx, new_lg)
+    within = (F.col("t") >= F.col("lo")) & (F.col("t") <= F.col("hi"))
+    hits = [large.join(ranges.where(F.col("role") == role).withColumnRenamed("account_id", f"{role}_account_id"),
+                       f"{role}_account_id").where(within).select(*large.columns) for role in ("sender", "receiver")]
+    return hits[0].unionByName(hits[1])
+
+
 def transfer_alerts(transfers: DataFrame, logins: DataFrame) -> DataFrame:
     """The same alert rows computed in one batch over whole tables."""
     return _alerts_for(transfer_set(transfers, None, large=True), transfers, logins)
 
 
-def _reach(new_tx: DataFrame, new_lg: DataFrame):
-    """UTC days of history a batch's alerts can depend on: from 30 days (and the login
-    gap) before its earliest row to 30 days after its latest. None for an empty batch."""
-    times = new_tx.select(F.col("created_at").alias("t")).unionByName(new_lg.select(F.col("login_at").alias("t")))
-    row = times.agg(F.to_date(F.min("t")).alias("lo"), F.to_date(F.max("t")).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    from datetime import timedelta
-
-    reach = timedelta(days=PRIOR_INFLOW_S // 86400 + 1)
-    return row["lo"] - reach, row["hi"] + reach
-
-
-def _history(df: DataFrame, span) -> DataFrame:
-    """History rows of the given day span (rows without a time are never needed)."""
-    return df.where((F.col("day") >= F.lit(span[0])) & (F.col("day") <= F.lit(span[1]))).drop("batch", "day")
-
-
 def _affected_ranges(new_tx: DataFrame, new_lg: DataFrame) -> DataFrame:
     """Per account and role, the time span of large transfers whose alert new rows can change."""
     t = whole_seconds("created_at")
@@ -158,47 +135,37 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("feed_seq", T.LongType()), T.Str
 
 
 def streaming_dormancy_alerts(spark: SparkSession, folder: str, out: str, transfers_glob: str | None = None,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Posted inflows reaching a receiver after 31 days without inflow, exact under late rows."""
     tx = read_stream(spark, folder, "transfers", transfers_glob, files_per_batch)
     hist_schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("receiver_account_id", T.LongType()),
                                 T.StructField("t", T.TimestampType())])
 
-    day_schema = T.StructType([T.StructField("receiver_account_id", T.LongType()),
-                               T.StructField("max_t", T.TimestampType())])
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = transfer_set(batch, None, posted=True, columns=("id", "receiver_account_id", "t"))
-        write_version(new, f"{out}/inflows", batch_id, by_day="t")
-        write_version(new.groupBy("receiver_account_id", F.to_date("t").alias("_d"))
-                      .agg(F.max("t").alias("max_t")).drop("_d"), f"{out}/day_max", batch_id, by_day="max_t")
-        touched = new.groupBy("receiver_account_id").agg(F.min("t").alias("_from"))
-        first = touched.agg(F.to_date(F.min("_from")).alias("d")).first()["d"]
-        if first is None:
-            return
-        # Rows from the earliest touched day on are read in full; what lies before only
-        # matters through each receiver's latest earlier time, kept per (receiver, day).
-        recent_hist = (read_versions(spark, f"{out}/inflows", hist_schema, by_day=True)
-                       .where(F.col("day") >= F.lit(first)).drop("batch", "day")
-                       .join(touched, "receiver_account_id"))
-        older = (read_versions(spark, f"{out}/day_max", day_schema, by_day=True)
-                 .where(F.col("day") < F.lit(first)).join(touched, "receiver_account_id")
-                 .select("receiver_account_id", F.col("max_t").alias("t")))
-        seed = (recent_hist.where(F.col("t") < F.col("_from")).select("receiver_account_id", "t")
-                .unionByName(older).groupBy("receiver_account_id").agg(F.max("t").alias("_seed")))
-        recent = recent_hist.where(F.col("t") >= F.col("_from")).select("id", "receiver_account_id", "t").distinct()
-        prev = (previous_distinct_time(recent, "receiver_account_id").join(seed, "receiver_account_id", "left")
-                .withColumn("previous_t", F.coalesce("previous_t", "_seed")))
+        write_version(transfer_set(batch, None, posted=True, columns=tuple(hist_schema.names), dedupe=False),
+                      f"{out}/inflows", batch_id)
+        known = read_versions(spark, f"{out}/inflows", hist_schema)
+        rows = new = known.where(F.col("batch") == batch_id).select(*hist_schema.names)
+        if batch_id > 0:
+            # A receiver's times from its first new one on can change. What lies before only
+            # matters through the latest earlier time, which joins them as a row without an id.
+            touched = new.groupBy("receiver_account_id").agg(F.min("t").alias("_from"))
+            of_touched = known.join(touched, "receiver_account_id")
+            rows = of_touched.where(F.col("t") >= F.col("_from")).select(*hist_schema.names).unionByName(
+                of_touched.where(F.col("t") < F.col("_from")).groupBy("receiver_account_id").agg(F.max("t").alias("t")),
+                allowMissingColumns=True)
+        prev = previous_distinct_time(rows, "receiver_account_id").where("id is not null")
         versions = prev.select(
             F.col("id").alias("transaction_id"), "receiver_account_id", F.col("t").alias("inflow_time"),
             F.col("previous_t").alias("previous_inflow_time"), gap_days(F.col("t"), F.col("previous_t")).alias("gap_days"),
             is_dormant_gap(F.col("t"), F.col("previous_t")).alias("is_alert"))
-        write_version(versions, f"{out}/alerts", batch_id)
+        # the first batch has no earlier alerts that a row without one would have to withdraw
+        write_version(versions if batch_id > 0 else versions.where("is_alert"), f"{out}/alerts", batch_id)
 
     run_batches(tx, process, f"{out}/_checkpoint")
     latest = latest_versions(read_versions(spark, f"{out}/alerts", DORMANCY_SCHEMA), ["transaction_id"])
     return latest.where("is_alert").select("transaction_id", "receiver_account_id", "inflow_time",
-                                           "previous_inflow_time", "gap_days")
+                                           "previous_inflow_time", "gap_days").distinct()
 
 
 def streaming_feed_upsert(spark: SparkSession, folder: str, base: DataFrame, out: str, feed_glob: str | None = None,
