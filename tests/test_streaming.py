@@ -125,6 +125,7 @@ def test_replaying_a_batch_changes_nothing(spark, sf001, arrive, tmp_path):
 @pytest.mark.parametrize("job, globs, batch_job", [
     (SP.streaming_system_stats, None, system_stats),
     (SR.streaming_dormancy_alerts, ["transfers"], lambda t: dormant_reactivations(t.transfers)),
+    (SR.streaming_transfer_alerts, ["transfers", "logins"], lambda t: SR.transfer_alerts(t.transfers, t.logins)),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, sf001, arrive, tmp_path, job, globs, batch_job):
     """The fixed cost of a batch, and the history it reads, don't come once per waiting file."""

@@ -64,7 +64,7 @@ def _alerts_for(targets: DataFrame, tx_history: DataFrame, lg_history: DataFrame
 
 
 def streaming_transfer_alerts(spark: SparkSession, folder: str, out: str, transfers_glob: str | None = None,
-                              logins_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                              logins_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Alert flags for every large posted transfer, kept exact as transfers and logins arrive."""
     tx = read_stream(spark, folder, "transfers", transfers_glob, files_per_batch)
     lg = read_stream(spark, folder, "logins", logins_glob, files_per_batch)
