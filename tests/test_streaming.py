@@ -123,6 +123,7 @@ def test_replaying_a_batch_changes_nothing(spark, sf001, arrive, tmp_path):
 
 
 @pytest.mark.parametrize("job, globs, batch_job", [
+    (SP.streaming_pass_through_alerts, ["transfers"], lambda t: period_pass_through_pairs(t.transfers, None)),
     (SP.streaming_post_login_alerts, ["transfers", "logins"], lambda t: period_post_login_pairs(t.transfers, t.logins, None)),
     (SP.streaming_system_stats, None, system_stats),
     (SR.streaming_dormancy_alerts, ["transfers"], lambda t: dormant_reactivations(t.transfers)),
