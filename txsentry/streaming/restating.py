@@ -169,7 +169,7 @@ def streaming_dormancy_alerts(spark: SparkSession, folder: str, out: str, transf
 
 
 def streaming_feed_upsert(spark: SparkSession, folder: str, base: DataFrame, out: str, feed_glob: str | None = None,
-                          files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                          files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the feed to the transfers table as deliveries arrive; returns (merged table, quarantine).
 
     Each batch writes its quarantined records and its valid deliveries as a version. Once
