@@ -76,3 +76,10 @@ def test_fraud_score_beats_chance_on_held_out_ids(spark, data_dir):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert wins / (len(pos) * len(neg)) >= 0.6
     assert all(0.0 <= r.score <= 1.0 for r in scores.select("score").collect())
+
+
+def test_account_clusters_read_the_tables_once(spark, sf0001):
+    """The result comes from the stored features, as the clustering did, and not from the tables again."""
+    clusters = J.account_risk_clusters(spark, sf0001)
+    assert clusters.inputFiles() == []
+    assert clusters.count() == spark.read.parquet(f"{sf0001}/accounts.parquet").count()

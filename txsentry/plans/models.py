@@ -139,7 +139,7 @@ def account_features(tables: Tables, p: ScreenParams) -> DataFrame:
 
 def account_risk_clusters(tables: Tables, p: ScreenParams, k: int = 6, seed: int = 5) -> DataFrame:
     """K-means behaviour groups of accounts over standardised indicators and activity."""
-    feats = account_features(tables, p)
+    feats = account_features(tables, p).checkpoint()  # the scaler, the clustering and the result all read them
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
